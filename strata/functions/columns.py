@@ -57,7 +57,7 @@ def parse_date(text: str | Column, pattern: str = "M-d-yyyy", strict: bool = Tru
     """
     if strict:
         return F.to_date(_col(text), pattern)
-    return F.try_to_date(_col(text), F.lit(pattern))
+    return F.try_to_date(_col(text), pattern)
 
 
 def file_date(path: str | Column) -> Column:
@@ -67,7 +67,7 @@ def file_date(path: str | Column) -> Column:
     """
     tail = F.substring(_col(path), -8, 8)
     shaped = tail.rlike("^[0-9]{8}$")
-    parsed = F.try_to_date(tail, F.lit("yyyyMMdd"))
+    parsed = F.try_to_date(tail, "yyyyMMdd")
     # Round-trip check rejects lenient parses such as a 31st of a 30-day month.
     exact = F.date_format(parsed, "yyyyMMdd") == tail
     return F.when(shaped & exact, parsed)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.context import Run
@@ -135,13 +135,16 @@ def furniture_items_reload(run: Run, staged_items: DataFrame, category: str = "F
 
 
 # --------------------------------------------------------------------------- store sales
-def shape_pos(run: Run, raw: DataFrame, loaddt=None, loadts=None) -> DataFrame:
-    """Curated sale rows: parsed date (strict), product default, load stamps."""
+def shape_pos(run: Run, raw: DataFrame, loaddt=None, loadts=None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Curated sale rows: parsed date (strict), product default, load stamps.
+
+    ``carry`` names extra input columns kept at the end (such as ``src_file``).
+    """
     return raw.select(
         "txnno", parse_date("txndt").alias("txndt"), "custno", F.col("amt").alias("amount"), "category",
         F.coalesce(F.col("product"), F.lit("NA")).alias("product"), "city", "state", "spendby",
         (loadts if loadts is not None else run.load_ts_col()).alias("loadts"),
-        (loaddt if loaddt is not None else run.as_of_col()).alias("loaddt"))
+        (loaddt if loaddt is not None else run.as_of_col()).alias("loaddt"), *carry)
 
 
 def pos_clustered_append(run: Run, raw: DataFrame, rerun: str = "append") -> DataFrame:
@@ -162,7 +165,7 @@ def pos_clustered_append(run: Run, raw: DataFrame, rerun: str = "append") -> Dat
 
 
 # --------------------------------------------------------------------------- mobile
-def route_mobile(raw: DataFrame, years: tuple[int, ...], as_of: dt.date) -> DataFrame:
+def route_mobile(raw: DataFrame, years: tuple[int, ...], as_of) -> DataFrame:
     """Route each raw mobile row to a year table, or mark it dropped with a reason.
 
     Rows of every listed year but the last go by ``year(dt)``.  For the last
@@ -172,6 +175,7 @@ def route_mobile(raw: DataFrame, years: tuple[int, ...], as_of: dt.date) -> Data
     """
     years = tuple(sorted(years))
     last = years[-1]
+    as_of = as_of if isinstance(as_of, Column) else F.lit(as_of)
     y = year_of("dt")
     clamped = clamp_date("dt", as_of)
     early = y.isin(list(years[:-1])) if len(years) > 1 else F.lit(False)
@@ -183,10 +187,10 @@ def route_mobile(raw: DataFrame, years: tuple[int, ...], as_of: dt.date) -> Data
     reason = F.when(F.col("dt").isNull(), F.lit("null_date")).otherwise(F.concat(F.lit("year_"), y.cast("string")))
     return raw.select(
         "*", bucket.alias("_bucket"), routed_dt.alias("_dt"),
-        (~early & to_last & (F.col("dt") > F.lit(as_of))).alias("_clamped"), reason.alias("_reason"))
+        (~early & to_last & (F.col("dt") > as_of)).alias("_clamped"), reason.alias("_reason"))
 
 
-def shape_mobile(run: Run, routed: DataFrame, loadts=None, loaddt=None) -> DataFrame:
+def shape_mobile(run: Run, routed: DataFrame, loadts=None, loaddt=None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Year-table rows: timestamp from date and time, point from longitude and latitude."""
     return routed.select(
         F.col("_bucket").alias("table_suffix"), F.col("txnno").cast("decimal(38,9)").alias("txnno"),
@@ -195,7 +199,7 @@ def shape_mobile(run: Run, routed: DataFrame, loadts=None, loaddt=None) -> DataF
         F.col("postal_code").cast("bigint").alias("postal_code"), "town_name",
         (loadts if loadts is not None else run.load_ts_col()).alias("loadts"),
         (loaddt if loaddt is not None else run.as_of_col()).alias("loaddt"),
-        "_clamped", "_reason", *[F.col(c).alias(f"_raw_{c}") for c in MOBILE_RAW_COLUMNS])
+        "_clamped", "_reason", *[F.col(c).alias(f"_raw_{c}") for c in MOBILE_RAW_COLUMNS], *carry)
 
 
 def shard_table(run: Run, year) -> str:
