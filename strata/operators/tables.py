@@ -240,6 +240,22 @@ def read_table(spark: SparkSession, table: str, partition_filter: Column | str |
     return df
 
 
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Dynamic partition overwrite: replace exactly the partitions present in ``df``.
+
+    ``df`` must hold the table's columns; they are selected in table order.
+    """
+    spark = df.sparkSession
+    cols = table_columns(spark, table)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*cols).write.insertInto(table.replace("`", ""), overwrite=True)
+    finally:
+        spark.conf.set(key, before)
+
+
 def partition_values(df: DataFrame, column: str) -> list:
     """Distinct values of a partition column (bounded by the partition count)."""
     return [r[0] for r in df.select(column).distinct().collect()]
@@ -258,8 +274,7 @@ def rewrite_partitions(stage_fn, new_rows: DataFrame, table: str, part_col: str,
     staged = stage_fn(new_rows.select(*cols))
     present = set(partition_values(staged, part_col))
     if present:
-        (staged.write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(table.replace("`", ""), overwrite=True))
+        overwrite_partitions(staged, table)
     for value in affected:
         if value not in present:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition_clause({part_col: value})}")
