@@ -310,7 +310,7 @@ def delete_where(stage_fn, table: str, predicate: Column | str) -> None:
 
 
 def upsert(stage_fn, table: str, source: DataFrame, key: str, part_col: str,
-           update_cols: list[str]) -> dict:
+           update_cols: list[str], check_conflicts: bool = True) -> dict:
     """``MERGE`` on one key: update matched rows, insert the rest, keep untouched rows.
 
     ``source`` should be staged.  NULL keys never match.  If any target row is
@@ -325,11 +325,12 @@ def upsert(stage_fn, table: str, source: DataFrame, key: str, part_col: str,
     cols = table_columns(spark, table)
     s_keys = source.where(F.col(key).isNotNull()).select(key).distinct()
     matched = stage_fn(target.select(key, part_col).join(s_keys, key, "inner"))
-    multi = (source.where(F.col(key).isNotNull()).groupBy(key).count().where("count >= 2")
-             .join(matched.select(key).distinct(), key, "left_semi"))
-    n_conflicts = multi.count()
-    if n_conflicts:
-        raise MergeConflict(f"{n_conflicts} target key(s) of {table} match several source rows")
+    if check_conflicts:
+        multi = (source.where(F.col(key).isNotNull()).groupBy(key).count().where("count >= 2")
+                 .join(matched.select(key).distinct(), key, "left_semi"))
+        n_conflicts = multi.count()
+        if n_conflicts:
+            raise MergeConflict(f"{n_conflicts} target key(s) of {table} match several source rows")
     affected = set(partition_values(matched, part_col)) | set(partition_values(source, part_col))
     s = source.select(key, *[F.col(c).alias(f"_s_{c}") for c in update_cols]).where(F.col(key).isNotNull())
     t_aff = target.where(F.col(part_col).isin(list(affected))) if affected else target.limit(0)
@@ -340,7 +341,7 @@ def upsert(stage_fn, table: str, source: DataFrame, key: str, part_col: str,
     inserts = source.join(matched.select(key).distinct(), key, "left_anti").select(*cols)
     new_rows = updated.unionByName(inserts)
     rewrite_partitions(stage_fn, new_rows, table, part_col, sorted(affected))
-    return {"matched_keys": matched.select(key).distinct().count(), "affected_partitions": len(affected)}
+    return {"affected_partitions": len(affected)}
 
 
 def read_shards(spark: SparkSession, db: str, prefix: str, suffixes: list[str] | None = None,

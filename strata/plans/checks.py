@@ -31,15 +31,20 @@ def consumer_duplicate_keys(consumers: DataFrame) -> DataFrame:
 
 
 def pos_repeated_transactions(pos: DataFrame) -> DataFrame:
-    """Transaction numbers held by two or more sale rows, with file spread and sameness."""
+    """Transaction numbers held by two or more sale rows, with file spread and sameness.
+
+    Rows are the same when the smallest and largest content (NULLs equal) of
+    the key agree, which needs no second distinct aggregate; the one distinct
+    count (files) is planned as a two-phase aggregate.
+    """
     content = F.struct(*[F.col(c) for c in POS_CONTENT if c != "txnno"])
     return (pos.groupBy("txnno").agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct("src_file").alias("files"),
         F.min("src_file").alias("first_file"), F.max("src_file").alias("last_file"),
-        F.count_distinct(content).alias("_variants"))
+        F.min(content).alias("_lo"), F.max(content).alias("_hi"))
         .where("copies >= 2")
         .select("txnno", F.col("copies").cast("bigint"), F.col("files").cast("bigint"), "first_file",
-                "last_file", (F.col("_variants") == 1).alias("same_content")))
+                "last_file", F.col("_lo").eqNullSafe(F.col("_hi")).alias("same_content")))
 
 
 def file_business_dates(files: DataFrame, col: str = "file_name") -> DataFrame:

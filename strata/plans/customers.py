@@ -220,11 +220,8 @@ def customer_merge_replay(run: Run, files: list[str], landing_root: str | None =
             conflicts.append(found)
             report.rejected.append((d, None, "several rows of the date match one current row"))
             continue
-        try:
-            upsert(lambda df: run.stage(df, "merge_result"), table, rows, "custno", "datadt", UPDATE_COLUMNS)
-        except MergeConflict as e:
-            report.rejected.append((d, None, str(e)))
-            continue
+        upsert(lambda df: run.stage(df, "merge_result"), table, rows, "custno", "datadt", UPDATE_COLUMNS,
+               check_conflicts=False)
         applied.append(d)
     report.applied = applied
     if conflicts:

@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 # doubled, an empty field is NULL, blanks kept as they are.
 CSV_READ = {"sep": ",", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", "multiLine": "false"}
+# Folders are read with every file below them, at any depth.
+FOLDER_READ = {"recursiveFileLookup": "true"}
 CSV_WRITE = {"sep": ",", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
              "ignoreTrailingWhiteSpace": "false", "quoteAll": "false"}
 
@@ -97,7 +99,7 @@ def read_csv(spark: SparkSession, paths: list[str] | str, schema: T.StructType |
              header: bool = False, mode: str = "FAILFAST", **options) -> DataFrame:
     """CSV read in the landing dialect.  FAILFAST turns a line that does not fit
     the schema into a job failure."""
-    reader = spark.read.options(**CSV_READ).option("header", str(header).lower()).option("mode", mode)
+    reader = spark.read.options(**CSV_READ, **FOLDER_READ).option("header", str(header).lower()).option("mode", mode)
     reader = reader.options(**{k: str(v) for k, v in options.items()})
     if schema is not None:
         reader = reader.schema(schema)
@@ -126,17 +128,26 @@ def infer_csv_schema(spark: SparkSession, paths: list[str] | str, type_hints: di
 def read_json(spark: SparkSession, paths: list[str] | str, schema: T.StructType | None = None,
               mode: str = "FAILFAST") -> DataFrame:
     """JSON Lines read (one document per line); the schema is inferred unless given."""
-    reader = spark.read.option("mode", mode).option("multiLine", "false")
+    reader = spark.read.options(**FOLDER_READ).option("mode", mode).option("multiLine", "false")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(paths if isinstance(paths, list) else [paths])
 
 
 def path_glob(paths: list[str]) -> str:
-    """One Hadoop glob naming exactly ``paths``."""
+    """One Hadoop glob naming exactly ``paths``: their common folder, then ``{a,b,...}``."""
     if len(paths) == 1:
         return paths[0]
-    return "{" + ",".join(paths) + "}"
+    parts = [p.split("/") for p in paths]
+    common = []
+    for level in zip(*parts):
+        if len(set(level)) != 1:
+            break
+        common.append(level[0])
+    common = common[:min(len(p) for p in parts) - 1]
+    base = "/".join(common)
+    rest = ["/".join(p[len(common):]) for p in parts]
+    return base + "/{" + ",".join(rest) + "}"
 
 
 def register_external(spark: SparkSession, table: str, paths: list[str], schema: str,
