@@ -141,6 +141,14 @@ class Run:
         return self.spark.read.schema(df.schema).parquet(path) if not partition_by \
             else self.spark.read.parquet(path)
 
+    def cleanup(self) -> None:
+        """Remove this run's own scratch folder once nothing reads its staged frames."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.location}/_scratch/{self.run_id}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            fs.delete(path, True)
+
     # -- audit ------------------------------------------------------------
     def log_write(self, table_name: str, layer: str, rows: int, mode: str) -> None:
         """Append one audit row for a finished table write (no-op without a log table)."""
