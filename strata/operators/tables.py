@@ -310,10 +310,11 @@ def delete_where(stage_fn, table: str, predicate: Column | str) -> None:
 
 
 def upsert(stage_fn, table: str, source: DataFrame, key: str, part_col: str,
-           update_cols: list[str], check_conflicts: bool = True) -> dict:
+           update_cols: list[str], check_conflicts: bool = True, source_partitions: list | None = None) -> dict:
     """``MERGE`` on one key: update matched rows, insert the rest, keep untouched rows.
 
-    ``source`` should be staged.  NULL keys never match.  If any target row is
+    ``source`` should be staged; ``source_partitions`` may name its partition
+    values when the caller knows them.  NULL keys never match.  If any target row is
     matched by two or more source rows, :class:`MergeConflict` is raised before
     anything is written.  Only partitions that hold a matched row or receive a
     new row are rewritten.  The target side is never shuffled for the key
@@ -328,10 +329,10 @@ def upsert(stage_fn, table: str, source: DataFrame, key: str, part_col: str,
     if check_conflicts:
         multi = (source.where(F.col(key).isNotNull()).groupBy(key).count().where("count >= 2")
                  .join(matched.select(key).distinct(), key, "left_semi"))
-        n_conflicts = multi.count()
-        if n_conflicts:
-            raise MergeConflict(f"{n_conflicts} target key(s) of {table} match several source rows")
-    affected = set(partition_values(matched, part_col)) | set(partition_values(source, part_col))
+        if multi.limit(1).count():
+            raise MergeConflict(f"target keys of {table} match several source rows")
+    incoming = source_partitions if source_partitions is not None else partition_values(source, part_col)
+    affected = set(partition_values(matched, part_col)) | set(incoming)
     s = source.select(key, *[F.col(c).alias(f"_s_{c}") for c in update_cols]).where(F.col(key).isNotNull())
     t_aff = target.where(F.col(part_col).isin(list(affected))) if affected else target.limit(0)
     joined = t_aff.join(s.withColumn("_hit", F.lit(True)), key, "left")

@@ -84,3 +84,26 @@ def birth_year_counts(curated_consumers: DataFrame) -> DataFrame:
 
 def item_count(orders: DataFrame) -> int:
     return orders.select(F.explode("products")).count()
+
+
+def category_variants(pos: DataFrame, columns: tuple[str, ...] = ("category", "spendby")) -> DataFrame:
+    """Spellings of a store-sale value that differ only by case or surrounding blanks.
+
+    One row per (column, folded value, stored variant) where the folded value
+    has two or more variants: rows counts the sales with that variant and
+    share its part of the folded value's sales.  Nothing is changed; the
+    report shows what a later folding step would merge.
+    """
+    frames = []
+    for c in columns:
+        counts = pos.groupBy(F.col(c).alias("variant")).agg(F.count(F.lit(1)).alias("rows")) \
+            .where(F.col("variant").isNotNull()).withColumn("folded", F.lower(F.trim(F.col("variant"))))
+        w = Window.partitionBy("folded")
+        counts = counts.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn("_total", F.sum("rows").over(w))
+        frames.append(counts.where("_n >= 2").select(
+            F.lit(c).alias("column_name"), "folded", "variant", F.col("rows").cast("bigint"),
+            (F.col("rows") / F.col("_total")).alias("share")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

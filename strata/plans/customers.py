@@ -214,14 +214,14 @@ def customer_merge_replay(run: Run, files: list[str], landing_root: str | None =
     applied, conflicts = [], []
     for d in report.applied:
         rows = shaped.where(F.col("datadt") == F.lit(d))
-        found = merge_conflicts(run.spark.table(table), rows)
-        found = run.stage(found.select(F.lit(d).alias("datadt"), "*"), "merge_conflicts")
-        if found.limit(1).count():
-            conflicts.append(found)
+        try:
+            upsert(lambda df: run.stage(df, "merge_result"), table, rows, "custno", "datadt", UPDATE_COLUMNS,
+                   source_partitions=[d])
+        except MergeConflict:
+            found = merge_conflicts(run.spark.table(table), rows)
+            conflicts.append(run.stage(found.select(F.lit(d).alias("datadt"), "*"), "merge_conflicts"))
             report.rejected.append((d, None, "several rows of the date match one current row"))
             continue
-        upsert(lambda df: run.stage(df, "merge_result"), table, rows, "custno", "datadt", UPDATE_COLUMNS,
-               check_conflicts=False)
         applied.append(d)
     report.applied = applied
     if conflicts:

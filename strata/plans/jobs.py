@@ -9,6 +9,7 @@ sample curation run (load time 2023-09-10 10:23:10 UTC).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from strata.plans import analytics, checks, curation
 from strata.plans.curation import DEFAULT_YEARS, MOBILE_PREFIX
 from strata.sources import extract
 
+log = logging.getLogger(__name__)
+
 WALK_IN_CUSTOMER = 4000000000
 SECOND_DAY_TS = dt.datetime(2023, 9, 11, 8, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -106,7 +109,7 @@ def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def impute_product_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     out, acc = analytics.impute_categories(table(spark, source_dir, "online_orders"))
-    out.held_out_accuracy = acc
+    log.info("category imputation: held-out accuracy %.4f", acc)
     return out
 
 
@@ -227,5 +230,13 @@ def extract_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return extract.quarantine(table(spark, source_dir, "cust_extract_lines"))
 
 
+def extract_repeated_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extract.repeated_customers(table(spark, source_dir, "cust_extract_lines"))
+
+
+def sale_value_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.category_variants(table(spark, source_dir, "pos_txn"))
+
+
 def extract_file_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.file_business_dates(table(spark, source_dir, "cust_extract_lines"))

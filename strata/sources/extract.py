@@ -100,3 +100,23 @@ def read_extract_files(spark: SparkSession, paths: list[str], landing_root: str
         detail = ", ".join(f"{r['file_name']} ({r['count']} bad lines)" for r in over)
         raise TooManyBadLines(f"more than {max_bad} malformed lines: {detail}")
     return staged.where(~F.col("_bad")).drop("_bad")
+
+
+def repeated_customers(lines: DataFrame) -> DataFrame:
+    """Customers sent two or more times within one business date's good lines.
+
+    One row per (business_date, custno): rows is the number of good lines with
+    that custno across the date's files, files the number of files they came
+    from, identical whether all those lines carry the same five fields.  These
+    are the keys that make an upsert of the date fail once the customer exists.
+    """
+    good = classify_lines(lines.where(F.col("line_no") > 1)).where(F.col("reason").isNull())
+    p = line_fields(F.col("line"))
+    parsed = good.select("file_name", file_date(F.col("file_name")).alias("business_date"),
+                         p["custno"].cast("bigint").alias("custno"), F.col("line"))
+    parsed = parsed.where(F.col("business_date").isNotNull() & F.col("custno").isNotNull())
+    return (parsed.groupBy("business_date", "custno").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("file_name").alias("files"),
+        (F.min("line") == F.max("line")).alias("identical"))
+        .where("rows >= 2")
+        .select("business_date", "custno", F.col("rows").cast("bigint"), F.col("files").cast("bigint"), "identical"))

@@ -113,3 +113,32 @@ def test_category_imputation_accuracy(spark, odd):
     items = jobs.table(spark, odd, "online_orders").select(F.explode("products").alias("p"))
     missing = items.where("p.productcategory IS NULL AND p.productname IS NOT NULL").count()
     assert out.count() == missing and out.where("predicted_category IS NULL").count() == 0
+
+
+def test_category_variants(spark, odd):
+    out = jobs.sale_value_variants(spark, odd)
+    pos = jobs.table(spark, odd, "pos_txn")
+    for r in out.collect():
+        n = pos.where(F.col(r.column_name) == r.variant).count()
+        assert n == r.rows and r.folded == r.variant.strip().lower()
+    shares = out.groupBy("column_name", "folded").agg(F.sum("share").alias("s")).collect()
+    assert all(abs(r.s - 1.0) < 1e-9 for r in shares)
+
+
+def test_repeated_customers_brute_force(spark, sf):
+    import csv
+    lines = jobs.table(spark, sf, "cust_extract_lines").collect()
+    from strata.sources.files import name_date
+    seen = {}
+    for r in lines:
+        if r.line_no == 1 or name_date(r.file_name) is None:
+            continue
+        fields = next(csv.reader([r.line]))
+        if len(fields) != 5 or not fields[0].lstrip("+-").isdigit():
+            continue
+        if fields[3] and not fields[3].lstrip("+-").isdigit():
+            continue
+        seen.setdefault((name_date(r.file_name), int(fields[0])), []).append(r.line)
+    want = {k: len(v) for k, v in seen.items() if len(v) >= 2}
+    got = {(r.business_date, r.custno): r.rows for r in jobs.extract_repeated_customers(spark, sf).collect()}
+    assert got == want
