@@ -130,18 +130,27 @@ def table_columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
 
+def write_parallelism(spark: SparkSession) -> int:
+    """Tasks for a partitioned write: the session's shuffle partition count.
+
+    An explicit count keeps AQE from coalescing a small but wide write (many
+    table partitions) into one task that would create every file in turn.
+    """
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _cluster(df: DataFrame, spec: TableSpec | None) -> DataFrame:
     """Range-partition and sort on partition + cluster keys before a write.
 
     Range bounds are sampled, so a hot key (one customer holding a tenth of
     all sales) is split across tasks by the following keys instead of landing
-    in one task, and AQE may still coalesce small ranges.
+    in one task.
     """
     if spec is None or not spec.cluster_by:
         return df
     keys = [*spec.partition_by, *spec.cluster_by]
     keys = [k for k in keys if k in df.columns]
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.repartitionByRange(write_parallelism(df.sparkSession), *keys).sortWithinPartitions(*keys)
 
 
 def insert(df: DataFrame, table: str, spec: TableSpec | None = None, columns: list[str] | None = None,
@@ -247,6 +256,9 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     """
     spark = df.sparkSession
     cols = table_columns(spark, table)
+    parts = partition_columns(spark, table)
+    if parts and df.rdd.getNumPartitions() < write_parallelism(spark):
+        df = df.repartition(write_parallelism(spark), *parts)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
