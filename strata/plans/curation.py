@@ -274,7 +274,7 @@ def curation_daily_run(run: Run, consumers: DataFrame, orders: DataFrame, pos: D
     written = []
     cons = consumer_full_refresh(run, consumers)
     written.append((CONSUMER_FULL_SPEC.name, cons.count()))
-    items = run.stage(stage_items(run, orders), "online_keyed")
+    items = stage_items(run, orders)
     online_items_daily_load(run, orders, items)
     written.append((ONLINE_PART_SPEC.name, items.count()))
     furn = furniture_items_reload(run, items)

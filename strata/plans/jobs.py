@@ -56,7 +56,7 @@ def customer_table_preview(spark: SparkSession, source_dir: str, n: int | None =
 def _online(spark, source_dir, load_ts=SAMPLE_LOAD_TS):
     run = _run(spark, load_ts)
     orders = table(spark, source_dir, "online_orders")
-    items = run.stage(curation.stage_items(run, orders), "online_keyed")
+    items = curation.stage_items(run, orders)
     day = curation.online_items_daily_load(run, orders, items)
     furniture = curation.furniture_items_reload(run, items)
     return run, orders, day, furniture
