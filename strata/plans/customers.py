@@ -18,13 +18,10 @@ from pyspark.sql import functions as F
 
 from strata.context import Run
 from strata.functions import file_date, full_name
-from strata.operators.tables import (MergeConflict, TableSpec, ensure_table, partition_values, replace_partition,
-                                     rewrite_partitions, upsert)
+from strata.operators.tables import MergeConflict, TableSpec, ensure_table, replace_partition, rewrite_partitions, upsert
 from strata.operators.transforms import partition_counts
-from strata.sources.extract import (CUSTOMER_FIELDS, CUSTOMER_SCHEMA, MAX_BAD_LINES, TooManyBadLines,
-                                    read_extract_files)
-from strata.sources.files import (CSV_READ, BadFileName, list_files, name_date, read_csv, require_name_date,
-                                  source_file)
+from strata.sources.extract import CUSTOMER_FIELDS, CUSTOMER_SCHEMA, MAX_BAD_LINES, read_extract_files
+from strata.sources.files import BadFileName, list_files, name_date, read_csv, require_name_date, source_file
 
 log = logging.getLogger(__name__)
 

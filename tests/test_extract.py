@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.plans import customers
 from strata.sources.extract import TooManyBadLines, file_checks, quarantine, read_extract_files

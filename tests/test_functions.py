@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.functions import (clamp_date, code_digits, code_letters, combine_ts, dense_keys, file_date, full_name,
                               geo_point, parse_date, random_key, year_of_birth)

@@ -1,8 +1,5 @@
 """Physical plan checks: pruning reaches the scan, dedup limits before the shuffle, no Python UDFs."""
 
-from pyspark.sql import functions as F
-
-from strata.operators.tables import read_table
 from strata.plans import analytics, checks, curation, jobs
 
 
