@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 UTC = dt.timezone.utc
 
-# The sample load time of the reference curation run.
+# Load time of the sample daily curation run (2023-09-10 10:23:10 UTC).
 SAMPLE_LOAD_TS = dt.datetime(2023, 9, 10, 10, 23, 10, tzinfo=UTC)
 
 
