@@ -138,8 +138,9 @@ class Run:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path) if not partition_by \
-            else self.spark.read.parquet(path)
+        # The written schema is given back on read, so partition values such as
+        # years are not re-inferred as numbers.
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def cleanup(self) -> None:
         """Remove this run's own scratch folder once nothing reads its staged frames."""
