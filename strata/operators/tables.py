@@ -337,11 +337,14 @@ def upsert(stage_fn, table: str, source: DataFrame, key: str, part_col: str,
     target = spark.table(table)
     cols = table_columns(spark, table)
     s_keys = source.where(F.col(key).isNotNull()).select(key).distinct()
-    matched = stage_fn(target.select(key, part_col).join(s_keys, key, "inner"))
+    # Target rows hit by the batch.  They are read only before the target is
+    # overwritten (the new rows are staged first), so a cache is safe here.
+    matched = target.select(key, part_col).join(s_keys, key, "inner").cache()
     if check_conflicts:
         multi = (source.where(F.col(key).isNotNull()).groupBy(key).count().where("count >= 2")
                  .join(matched.select(key).distinct(), key, "left_semi"))
         if multi.limit(1).count():
+            matched.unpersist()
             raise MergeConflict(f"target keys of {table} match several source rows")
     incoming = source_partitions if source_partitions is not None else partition_values(source, part_col)
     affected = set(partition_values(matched, part_col)) | set(incoming)
@@ -353,7 +356,10 @@ def upsert(stage_fn, table: str, source: DataFrame, key: str, part_col: str,
         for c in cols])
     inserts = source.join(matched.select(key).distinct(), key, "left_anti").select(*cols)
     new_rows = updated.unionByName(inserts)
-    rewrite_partitions(stage_fn, new_rows, table, part_col, sorted(affected))
+    try:
+        rewrite_partitions(stage_fn, new_rows, table, part_col, sorted(affected))
+    finally:
+        matched.unpersist()
     return {"affected_partitions": len(affected)}
 
 
