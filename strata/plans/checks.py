@@ -107,3 +107,26 @@ def category_variants(pos: DataFrame, columns: tuple[str, ...] = ("category", "s
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+LATENESS_BUCKETS = ((0, 0, "same_day"), (1, 7, "within_week"), (8, 31, "within_month"), (32, None, "later"))
+
+
+def late_arrivals(pos: DataFrame) -> DataFrame:
+    """Per landing date (the date in the file name): sales by how many days after the sale they landed.
+
+    Buckets are same_day, within_week (1-7 days), within_month (8-31), later
+    (32 or more), early (landed before the sale date) and no_date (NULL or
+    unreadable sale date); rows counts the sales in each, max_days the
+    largest lag.  It sizes how far back a daily correction has to reach.
+    """
+    landed = F.try_to_date(F.regexp_extract("src_file", r"(\d{8})(\.[A-Za-z0-9]+)?$", 1), "yyyyMMdd")
+    sold = F.try_to_date(F.col("txndt"), "M-d-yyyy")
+    lag = F.datediff(landed, sold)
+    bucket = F.when(lag.isNull(), F.lit("no_date")).when(lag < 0, F.lit("early"))
+    for lo, hi, name in LATENESS_BUCKETS:
+        cond = (lag >= lo) if hi is None else lag.between(lo, hi)
+        bucket = bucket.when(cond, F.lit(name))
+    rows = pos.select(landed.alias("loaddt"), bucket.alias("lateness"), lag.alias("_lag"))
+    return rows.groupBy("loaddt", "lateness").agg(F.count(F.lit(1)).alias("rows"),
+                                                  F.max("_lag").cast("bigint").alias("max_days"))

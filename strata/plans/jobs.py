@@ -146,6 +146,10 @@ def repeated_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.pos_repeated_transactions(table(spark, source_dir, "pos_txn"))
 
 
+def sales_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.late_arrivals(table(spark, source_dir, "pos_txn"))
+
+
 def distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_distinct_customers_by_month(table(spark, source_dir, "pos_txn"))
 

@@ -142,3 +142,33 @@ def test_repeated_customers_brute_force(spark, sf):
     want = {k: len(v) for k, v in seen.items() if len(v) >= 2}
     got = {(r.business_date, r.custno): r.rows for r in jobs.extract_repeated_customers(spark, sf).collect()}
     assert got == want
+
+
+def test_late_arrivals_brute_force(spark, odd):
+    import datetime as dt
+    import re
+    got = {(r.loaddt, r.lateness): (r.rows, r.max_days) for r in jobs.sales_lateness(spark, odd).collect()}
+    want = {}
+    for r in jobs.table(spark, odd, "pos_txn").select("src_file", "txndt").collect():
+        m = re.search(r"(\d{8})(\.[A-Za-z0-9]+)?$", r.src_file)
+        landed = dt.datetime.strptime(m.group(1), "%Y%m%d").date()
+        try:
+            mo, d, y = (int(x) for x in r.txndt.split("-"))
+            lag = (landed - dt.date(y, mo, d)).days
+        except (AttributeError, ValueError):
+            lag = None
+        if lag is None:
+            b = "no_date"
+        elif lag < 0:
+            b = "early"
+        elif lag == 0:
+            b = "same_day"
+        elif lag <= 7:
+            b = "within_week"
+        elif lag <= 31:
+            b = "within_month"
+        else:
+            b = "later"
+        rows, mx = want.get((landed, b), (0, None))
+        want[(landed, b)] = (rows + 1, lag if mx is None or (lag is not None and lag > mx) else mx)
+    assert got == want
