@@ -55,9 +55,7 @@ def expand(run: Run, path: str | list[str]) -> list[str]:
     """A list of files, a single file, or a folder (all files below it)."""
     if isinstance(path, list):
         return path
-    listed = list_files(run.spark, path)
-    return [f.path for f in listed] if listed and not (len(listed) == 1 and listed[0].path.endswith(path)) \
-        else [path]
+    return [f.path for f in list_files(run.spark, path)] or [path]
 
 
 def read_date_rows(run: Run, paths: list[str], landing_root: str | None = None) -> tuple[dt.date, DataFrame]:

@@ -72,3 +72,14 @@ def test_snapshot_and_merge(spark, run, workdir):
     assert got[4000000002] == ("Smith, Jr,O\"Neil", 41, "na", 8)
     assert got[4000000003] == (None, None, "Chef", 8)
     assert got[4000000009] == ("Al,Bo", 20, "na", 9)
+
+
+def test_incremental_run_from_one_path(spark, run, workdir):
+    f1 = write(workdir, "r0/custs_header_20230908", [HEADER] + GOOD)
+    f2 = write(workdir, "r0/custs_header_20230909", [HEADER, '4000000001,Ana,Lima,31,Nurse'])
+    customers.customer_incremental_run(run, f1, workdir)
+    out = customers.customer_incremental_run(run, f2, workdir).collect()
+    got = {(r.table_role, r.datadt.day): r.rows for r in out}
+    assert got == {("history", 8): 3, ("history", 9): 1, ("current", 8): 2, ("current", 9): 1}
+    with pytest.raises(ValueError):
+        customers.customer_incremental_run(run, write(workdir, "r0/custs_header_20230910.csv", [HEADER]), workdir)
