@@ -4,12 +4,13 @@
 bits).  After the ids are staged, one small aggregate gives the row count of
 every input partition; prefix sums of those counts turn each id into a dense
 index.  The aggregate has one row per partition, so the offsets table that is
-broadcast back is bounded by the partition count, not by the data.
+broadcast back is bounded by the partition count, not by the data.  Nothing
+passes through the driver or a Python worker.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROW_BITS = 33
@@ -28,25 +29,24 @@ def dense_keys(staged: DataFrame, key_col: str, scope: int = 0,
     """Replace the staged sparse ids with keys ``scope * 2**40 + 0..n-1``.
 
     ``staged`` must be read from storage so the ids are fixed.  Keys are
-    non-negative bigints, unique within the scope and across scopes.
+    non-negative bigints, unique within the scope and across scopes.  The
+    running sum over per-partition counts runs in one task, but that table has
+    one row per input partition, so its size is bounded by the partition
+    count; it is then broadcast back.
     """
     if scope < 0 or scope >= (1 << (63 - SCOPE_BITS)):
         raise ValueError(f"key scope out of range: {scope}")
     part = F.shiftrightunsigned(F.col(id_col), _ROW_BITS)
-    counts = (staged.select(part.alias("_pid"), F.col(id_col).bitwiseAND(F.lit(_ROW_MASK)).alias("_idx"))
-              .groupBy("_pid").agg((F.max("_idx") + 1).alias("_n")))
-    rows = sorted((r["_pid"], r["_n"]) for r in counts.collect())
-    offsets, total = [], 0
-    for pid, n in rows:
-        offsets.append((pid, total))
-        total += n
-    if total >= (1 << SCOPE_BITS):
-        raise ValueError("more rows than one key scope holds")
-    spark = staged.sparkSession
+    idx = F.col(id_col).bitwiseAND(F.lit(_ROW_MASK))
+    counts = staged.select(part.alias("_pid"), idx.alias("_idx")).groupBy("_pid") \
+        .agg((F.max("_idx") + 1).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offs = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint"))
+    limit = F.lit(1 << SCOPE_BITS)
+    offs = offs.withColumn("_off", F.when(F.col("_off") + F.col("_n") <= limit, F.col("_off")).otherwise(
+        F.raise_error(F.lit("more rows than one key scope holds")).cast("bigint"))).select("_pid", "_off")
     base = scope << SCOPE_BITS
-    offs = spark.createDataFrame(offsets or [(0, 0)], "_pid bigint, _off bigint")
-    keyed = (staged.withColumn("_pid", part)
-             .join(F.broadcast(offs), "_pid", "left")
-             .withColumn(key_col, F.lit(base) + F.col("_off") + F.col(id_col).bitwiseAND(F.lit(_ROW_MASK)))
-             .drop("_pid", "_off", id_col))
-    return keyed
+    return (staged.withColumn("_pid", part)
+            .join(F.broadcast(offs), "_pid", "left")
+            .withColumn(key_col, F.lit(base) + F.col("_off") + idx)
+            .drop("_pid", "_off", id_col))
