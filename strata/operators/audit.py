@@ -10,6 +10,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
+from strata.operators.local import rows_frame
+
 AUDIT_COLUMNS = "table_name string, layer string, rows_written bigint, mode string, logged_at timestamp"
 
 
@@ -23,7 +25,7 @@ def ensure_audit(run, name: str = "load_audit") -> str:
 def append_audit(run, table_name: str, layer: str, rows: int, mode: str) -> None:
     now = dt.datetime.now(dt.timezone.utc)
     logged_at = max(now, run.load_ts)
-    row = run.spark.createDataFrame([(table_name, layer, int(rows), mode, logged_at)], AUDIT_COLUMNS)
+    row = rows_frame(run.spark, [(table_name, layer, int(rows), mode, logged_at)], AUDIT_COLUMNS)
     row.write.insertInto(run.audit_table.replace("`", ""))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import file_date
+from strata.operators.local import rows_frame
 
 CONSUMER_COLUMNS = ["custno", "firstname", "lastname", "age", "profession"]
 POS_CONTENT = ["txnno", "txndt", "custno", "amt", "category", "product", "city", "state", "spendby"]
@@ -69,7 +70,7 @@ def online_key_check(orders: DataFrame, items_day: DataFrame, furniture: DataFra
     missing = furniture.join(items_day.select(F.col("transsk").cast("bigint").alias("transk")), "transk",
                              "left_anti").count()
     row = (items, k["keyed"], k["distinct_keys"], k["bad_keys"], furniture_rows, missing)
-    return spark.createDataFrame([tuple(int(v) for v in row)],
+    return rows_frame(spark, [tuple(int(v) for v in row)],
                                  "items bigint, keyed bigint, distinct_keys bigint, bad_keys bigint, "
                                  "furniture bigint, furniture_missing bigint")
 

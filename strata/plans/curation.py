@@ -21,6 +21,7 @@ from strata.functions.keys import with_row_ids
 from strata.operators.tables import (TableSpec, append, create_like, ensure_table, reload, replace_partition,
                                      replace_table, table_exists)
 from strata.operators.transforms import dedup
+from strata.operators.local import rows_frame
 
 EPOCH = dt.date(1970, 1, 1)
 
@@ -261,7 +262,7 @@ def shard_counts(staged_or_routed: DataFrame, years: tuple[int, ...] = DEFAULT_Y
     bucket = "table_suffix" if "table_suffix" in staged_or_routed.columns else "_bucket"
     agg = staged_or_routed.groupBy(F.col(bucket).alias("bucket")).agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("_clamped"), 1)).alias("clamped"))
-    names = spark.createDataFrame([(str(y),) for y in sorted(years)] + [("dropped",)], "bucket string")
+    names = rows_frame(spark, [(str(y),) for y in sorted(years)] + [("dropped",)], "bucket string")
     return (names.join(agg, "bucket", "left")
             .select("bucket", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                     F.coalesce("clamped", F.lit(0)).cast("bigint").alias("clamped")))
@@ -284,4 +285,4 @@ def curation_daily_run(run: Run, consumers: DataFrame, orders: DataFrame, pos: D
     mobile_year_shard_load(run, mobile, years)
     for y in sorted(years):
         written.append((f"{MOBILE_PREFIX}{y}", int(run.last_mobile_counts.get(str(y), 0))))
-    return run.spark.createDataFrame(written, "table_name string, rows_written bigint")
+    return rows_frame(run.spark, written, "table_name string, rows_written bigint")

@@ -22,6 +22,7 @@ from strata.operators.tables import MergeConflict, TableSpec, ensure_table, repl
 from strata.operators.transforms import partition_counts
 from strata.sources.extract import CUSTOMER_FIELDS, CUSTOMER_SCHEMA, MAX_BAD_LINES, read_extract_files
 from strata.sources.files import BadFileName, list_files, name_date, read_csv, require_name_date, source_file
+from strata.operators.local import rows_frame
 
 log = logging.getLogger(__name__)
 
@@ -134,7 +135,7 @@ def count_previews(run: Run, limit: int | None = 10) -> DataFrame:
         frames.append(partition_counts(spark.table(table), "datadt", limit)
                       .select(F.lit(role).alias("table_role"), "datadt", F.col("rows").cast("bigint")))
     if not frames:
-        return spark.createDataFrame([], "table_role string, datadt date, rows bigint")
+        return rows_frame(spark, [], "table_role string, datadt date, rows bigint")
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -164,7 +165,7 @@ def stage_all_extracts(run: Run, files: list[str], landing_root: str | None = No
         if name_date(p) is None:
             report.rejected.append((None, p, "file name has no yyyyMMdd date"))
     if not named:
-        return run.spark.createDataFrame([], HISTORY_SPEC.ddl().replace("`", "")), report
+        return rows_frame(run.spark, [], HISTORY_SPEC.ddl().replace("`", "")), report
     raw = read_csv(run.spark, named, schema=CUSTOMER_SCHEMA + ", _corrupt_record string", header=True,
                    mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt_record")
     parsed = raw.select(source_file(landing_root).alias("file_name"), *CUSTOMER_FIELDS,
@@ -225,6 +226,5 @@ def customer_merge_replay(run: Run, files: list[str], landing_root: str | None =
             out = out.unionByName(c)
         report.conflicts = out
     else:
-        report.conflicts = run.spark.createDataFrame(
-            [], "datadt date, custno bigint, rows bigint, target_rows bigint, identical boolean")
+        report.conflicts = rows_frame(run.spark, [], "datadt date, custno bigint, rows bigint, target_rows bigint, identical boolean")
     return run.spark.table(table), report

@@ -20,6 +20,7 @@ from strata.operators.transforms import combine, preview
 from strata.plans import analytics, checks, curation
 from strata.plans.curation import DEFAULT_YEARS, MOBILE_PREFIX
 from strata.sources import extract
+from strata.operators.local import rows_frame
 
 log = logging.getLogger(__name__)
 
@@ -221,7 +222,7 @@ def reconcile_raw_curated(spark: SparkSession, source_dir: str) -> DataFrame:
             ("trans_online_part_furniture", items, written["trans_online_part_furniture"]),
             ("trans_pos_part_cluster", sales, written["trans_pos_part_cluster"]),
             (f"{MOBILE_PREFIX}*", mobile, mob_written)]
-    return spark.createDataFrame([(n, int(s), int(w), int(s - w)) for n, s, w in rows],
+    return rows_frame(spark, [(n, int(s), int(w), int(s - w)) for n, s, w in rows],
                                  "curated_table string, source_units bigint, written bigint, not_written bigint")
 
 
