@@ -34,3 +34,13 @@ def test_no_python_udfs(spark, run, sf):
     for df in frames:
         p = plan(df)
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_keys_and_reports_stay_in_the_jvm(spark, run, sf):
+    from strata.functions import dense_keys
+    from strata.functions.keys import with_row_ids
+    staged = run.stage(with_row_ids(curation.shape_items(run, jobs.table(spark, sf, "online_orders"))), "k")
+    for df in (dense_keys(staged, "transk"), curation.shard_counts(
+            curation.route_mobile(jobs.table(spark, sf, "mobile_txn"), (2021, 2022, 2023), run.as_of))):
+        p = plan(df)
+        assert "ExistingRDD" not in p and "PythonRDD" not in p

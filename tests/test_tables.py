@@ -122,3 +122,17 @@ def test_transforms(spark):
     assert [r.k for r in preview(df, 2).collect()] == [1, 1]
     arr = spark.createDataFrame([(1, [1, 2]), (2, []), (3, None)], "id int, xs array<int>")
     assert flatten(arr, "xs", ["id"]).count() == 2
+
+
+def test_rows_frame_literals(spark):
+    import datetime as dt
+
+    from strata.operators.local import rows_frame
+    ts = dt.datetime(2023, 9, 10, 10, 23, 10, tzinfo=dt.timezone.utc)
+    df = rows_frame(spark, [("it's", None, ts, dt.date(2023, 9, 8), True), (None, 7, None, None, False)],
+                    "a string, b bigint, c timestamp, d date, e boolean")
+    assert df.dtypes == [("a", "string"), ("b", "bigint"), ("c", "timestamp"), ("d", "date"), ("e", "boolean")]
+    rows = df.collect()
+    assert rows[0].a == "it's" and rows[0].c == dt.datetime(2023, 9, 10, 10, 23, 10) and rows[1].b == 7
+    empty = rows_frame(spark, [], "a string, b bigint")
+    assert empty.count() == 0 and empty.columns == ["a", "b"]
