@@ -349,7 +349,7 @@ def upsert(stage_fn, table: str, source: DataFrame, key: str, part_col: str,
     incoming = source_partitions if source_partitions is not None else partition_values(source, part_col)
     affected = set(partition_values(matched, part_col)) | set(incoming)
     s = source.select(key, *[F.col(c).alias(f"_s_{c}") for c in update_cols]).where(F.col(key).isNotNull())
-    t_aff = target.where(F.col(part_col).isin(list(affected))) if affected else target.limit(0)
+    t_aff = target.where(F.col(part_col).isin(list(affected))) if affected else target.where(F.lit(False))
     joined = t_aff.join(s.withColumn("_hit", F.lit(True)), key, "left")
     updated = joined.select(*[
         F.when(F.col("_hit"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) if c in update_cols else F.col(c)

@@ -82,7 +82,7 @@ def online_rerun_steps(spark: SparkSession, source_dir: str) -> DataFrame:
     day1 = _run(spark, dt.datetime(2023, 9, 9, 10, 23, 10, tzinfo=dt.timezone.utc))
     day2 = day1.with_load_ts(SAMPLE_LOAD_TS)
     frames = []
-    steps = [(day1, orders), (day2, orders), (day2, orders), (day2, orders.limit(0))]
+    steps = [(day1, orders), (day2, orders), (day2, orders), (day2, orders.where(F.lit(False)))]
     for i, (run, batch) in enumerate(steps, start=1):
         curation.online_items_daily_load(run, batch)
         t = run.spark.table(run.curated(curation.ONLINE_PART_SPEC.name))
