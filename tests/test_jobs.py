@@ -172,3 +172,26 @@ def test_late_arrivals_brute_force(spark, odd):
         rows, mx = want.get((landed, b), (0, None))
         want[(landed, b)] = (rows + 1, lag if mx is None or (lag is not None and lag > mx) else mx)
     assert got == want
+
+
+def test_pos_rerun_modes(spark, run):
+    from decimal import Decimal
+
+    from strata.plans import curation
+    # Made-up raw sale rows for the test.
+    raw = spark.createDataFrame(
+        [(Decimal(1), "09-03-2023", 10, 1.5, "a", None, "c", "s", "cash"),
+         (Decimal(2), "9-3-2023", None, -2.0, "b", "p", "c", "s", " cash")],
+        "txnno decimal(38,9), txndt string, custno bigint, amt double, category string, product string, "
+        "city string, state string, spendby string")
+    table = run.curated(curation.POS_CLUSTER_SPEC.name)
+    curation.pos_clustered_append(run, raw)
+    curation.pos_clustered_append(run, raw)
+    assert spark.table(table).count() == 4
+    added = curation.pos_clustered_append(run, raw, rerun="replace")
+    assert added.count() == 2 and spark.table(table).count() == 2
+    assert {r.product for r in spark.table(table).collect()} == {"NA", "p"}
+    bad = spark.createDataFrame([(Decimal(3), "13-45-2023", 1, 1.0, "a", "p", "c", "s", "cash")], raw.schema)
+    with pytest.raises(Exception):
+        curation.pos_clustered_append(run, bad)
+    assert spark.table(table).count() == 2
