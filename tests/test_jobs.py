@@ -195,3 +195,16 @@ def test_pos_rerun_modes(spark, run):
     with pytest.raises(Exception):
         curation.pos_clustered_append(run, bad)
     assert spark.table(table).count() == 2
+
+
+def test_flatten_items_golden(spark, run):
+    from strata.plans import curation
+    # Made-up web orders for the test: two furniture items, an empty and a NULL array.
+    orders = spark.createDataFrame(
+        [(4000015, [("Table", "Furniture", 440, "34P"), ("Chair", "Furniture", 440, "42A")]), (1, []), (2, None)],
+        "customerid bigint, products array<struct<productname:string, productcategory:string, "
+        "productprice:bigint, productid:string>>")
+    day = curation.online_items_daily_load(run, orders)
+    got = sorted((r.customerid, r.productname, r.productidint, r.prodidstr) for r in day.collect())
+    assert got == [(4000015, "Chair", 42, "a"), (4000015, "Table", 34, "p")]
+    assert day.select("transsk").distinct().count() == 2
