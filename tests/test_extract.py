@@ -83,3 +83,17 @@ def test_incremental_run_from_one_path(spark, run, workdir):
     assert got == {("history", 8): 3, ("history", 9): 1, ("current", 8): 2, ("current", 9): 1}
     with pytest.raises(ValueError):
         customers.customer_incremental_run(run, write(workdir, "r0/custs_header_20230910.csv", [HEADER]), workdir)
+
+
+def test_rejected_file_leaves_history_unchanged(spark, run, workdir):
+    good = write(workdir, "r0/custs_header_20230908", [HEADER] + GOOD)
+    customers.customer_snapshot_load(run, [good], workdir)
+    before = sorted(tuple(r) for r in spark.table(run.curated(customers.HISTORY_SPEC.name)).collect())
+    bad = write(workdir, "r0/custs_header_20230908b", [HEADER] + GOOD)
+    with pytest.raises(ValueError):
+        customers.customer_snapshot_load(run, [bad], workdir)
+    three_bad = write(workdir, "r1/custs_header_20230908", [HEADER, GOOD[0], BAD[0], BAD[1], BAD[3]])
+    with pytest.raises(TooManyBadLines):
+        customers.customer_snapshot_load(run, [three_bad], workdir)
+    after = sorted(tuple(r) for r in spark.table(run.curated(customers.HISTORY_SPEC.name)).collect())
+    assert before == after and len(after) == 3
