@@ -45,15 +45,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
 
 
-def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_buckets(signatures: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(node, component) of the graph whose links are the confirmed pairs of all buckets.
 
-    ``members`` has (id, band, bucket); ``confirm`` returns those of the pairs (a, b)
+    ``signatures`` has (id, bands), the bucket of each band, and is read twice;
+    ``confirm`` returns those of the pairs (a, b)
     that are links.  No bucket gives all its pairs: first each member is compared
     with the smallest, which joins most of a bucket into one component.  Then only
     pairs across components are left, so no link that matters is lost.
     """
     bucket = ["band", "bucket"]
+    members = signatures.select("id", F.posexplode("bands").alias("band", "bucket"))
     shared = members.groupBy(*bucket).agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     members = checkpointed(members.join(shared.drop("n"), bucket))
     star = checkpointed(members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())

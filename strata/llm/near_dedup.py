@@ -131,8 +131,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
     stands = checkpointed(features.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("class_id")))
     classes = features.join(stands.select(F.col("class_id").alias("id")), "id", "left_semi")
 
-    members = classes.select("id", F.posexplode("bands").alias("band", "bucket"))
-    components = link_buckets(members, lambda pairs: _confirmed(pairs, classes, texts, words, percent, id_type))
+    components = link_buckets(classes.select("id", "bands"), lambda pairs: _confirmed(pairs, classes, texts, words, percent, id_type))
     components = components.toDF("class_id", "component_id")
     found = stands.join(components, "class_id", "left").select(
         "set_key", F.coalesce("component_id", "class_id").alias("component_id"))
