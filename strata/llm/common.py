@@ -39,3 +39,26 @@ def without_white_space(text: Column) -> Column:
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/documents.parquet")
+
+
+KEY_BITS = 1 << 23
+BITMAP_BITS = 1 << 15  # of one row of bitmap_construct_agg
+
+
+def mark_likely(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """``df`` with a column ``_likely``: false only where ``key`` is not among ``keys``.
+
+    The keys become bitmaps of KEY_BITS bits together, 1 MB however many they are, so
+    they can always be broadcast.  Rows that can't match then skip a later shuffle.
+    """
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(KEY_BITS))
+
+    bitmaps = (keys.select(slot(keys.columns[0]).alias("slot"))
+               .groupBy(F.floor(F.col("slot") / BITMAP_BITS).alias("_part"))
+               .agg(F.bitmap_construct_agg(F.col("slot") % BITMAP_BITS).alias("_bits")))
+    place = slot(key) % BITMAP_BITS
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    hit = byte.bitwiseAND(F.call_function("shiftleft", F.lit(1), (place % 8).cast("int"))) != 0
+    return (df.withColumn("_part", F.floor(slot(key) / BITMAP_BITS)).join(F.broadcast(bitmaps), "_part", "left")
+            .select(*df.columns, F.coalesce(hit, F.lit(False)).alias("_likely")))

@@ -48,37 +48,55 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def link_buckets(signatures: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(node, component) of the graph whose links are the confirmed pairs of all buckets.
 
-    ``signatures`` has (id, bands), the bucket of each band, and is read twice;
-    ``confirm`` returns those of the pairs (a, b)
-    that are links.  No bucket gives all its pairs: first each member is compared
-    with the smallest, which joins most of a bucket into one component.  Then only
-    pairs across components are left, so no link that matters is lost.
+    ``signatures`` has (id, bands), the bucket of each band; ``confirm`` returns those
+    of the pairs (a, b) that are links.  No bucket gives all its pairs.  First each
+    member is compared with the smallest, which joins most of a bucket into one
+    component.  Members that are still apart are compared with another one, chosen at
+    random in each bucket.  Then only the pairs across components are left, and all
+    of them are compared, so no link that matters is lost.
     """
-    bucket = ["band", "bucket"]
-    members = signatures.select("id", F.posexplode("bands").alias("band", "bucket"))
-    shared = members.groupBy(*bucket).agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = checkpointed(members.join(shared.drop("n"), bucket))
-    star = checkpointed(members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
-    links = confirm(star)
-    rest = _across_components(members, connected_components(links)).join(star, ["a", "b"], "left_anti")
-    return connected_components(links.union(confirm(rest)))
+    # One shuffle serves both the count and the join.
+    members = signatures.select("id", F.posexplode("bands").alias("band", "bucket")).select(
+        "id", F.xxhash64("band", "bucket").alias("bucket")).repartition("bucket")
+    shared = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last")
+    members = checkpointed(members.join(shared.drop("last"), "bucket"))
+    pairs = checkpointed(members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
+    links = confirm(pairs)
+    for choose in (_with_random_member, _across_components):
+        apart = _apart(members, connected_components(links))
+        more = checkpointed(choose(apart).distinct().join(pairs, ["a", "b"], "left_anti"))
+        pairs, links = pairs.union(more), links.union(confirm(more))
+    return connected_components(links)
 
 
-def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of a bucket that lie in different components.
+def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """(bucket, id, component, main) of buckets that hold several components; main is the largest."""
+    placed = (members.join(components.withColumnRenamed("node", "id"), "id", "left")
+              .select("bucket", "id", F.coalesce("component", "id").alias("component")))
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    largest = (parts.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("main"),
+                                           F.count("*").alias("parts")).where("parts > 1").drop("parts"))
+    return checkpointed(placed.join(largest, "bucket"))
+
+
+def _pair(one: str, other: str) -> list:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
 
-    Every pair has an end outside the bucket's largest component, so only those
-    members are joined with the bucket.
+def _with_random_member(apart: DataFrame) -> DataFrame:
+    """Pairs of each member and one of its bucket, if they lie in different components."""
+    chosen = apart.groupBy("bucket").agg(
+        F.min(F.struct(F.xxhash64("bucket", "id").alias("order"), "id", "component")).alias("c"))
+    return (apart.join(chosen, "bucket").where("component <> c.component")
+            .select(*_pair("id", "c.id")))
+
+
+def _across_components(apart: DataFrame) -> DataFrame:
+    """All pairs of a bucket that lie in different components.
+
+    Each has an end outside the bucket's largest component, so only those members
+    are joined with the bucket.
     """
-    bucket = ["band", "bucket"]
-    placed = (members.join(components.withColumnRenamed("node", "id"), "id", "left")
-              .select(*bucket, "id", F.coalesce("component", "id").alias("component")))
-    parts = placed.groupBy(*bucket, "component").agg(F.count("*").alias("n"))
-    largest = (parts.groupBy(*bucket).agg(F.max(F.struct("n", "component"))["component"].alias("main"),
-                                          F.count("*").alias("parts")).where("parts > 1").drop("parts"))
-    open_members = checkpointed(placed.join(largest, bucket))
-    outside = open_members.where("component <> main").select(*bucket, F.col("id").alias("o"),
-                                                             F.col("component").alias("own"))
-    return (outside.join(open_members, bucket)
-            .where("own <> component AND (component = main OR o < id)")
-            .select(F.least("o", "id").alias("a"), F.greatest("o", "id").alias("b")).distinct())
+    outside = apart.where("component <> main").select("bucket", F.col("id").alias("o"), F.col("component").alias("own"))
+    return (outside.join(apart, "bucket").where("own <> component AND (component = main OR o < id)")
+            .select(*_pair("o", "id")))
