@@ -103,9 +103,8 @@ class VoteModel:
         return 1 / (1 + math.exp(-odds))
 
 
-def fit_votes(counts: dict[tuple[int, ...], int], rounds: int = 50) -> VoteModel:
+def fit_votes(counts: dict[tuple[int, ...], int], rules: int, rounds: int = 50) -> VoteModel:
     """Estimate the rules' accuracies from the number of documents per combination of votes."""
-    rules = len(next(iter(counts), ()))
     model = VoteModel(0.7, [(0.8, 0.3)] * rules)
     for _ in range(rounds if counts else 0):
         good = {p: n * model.posterior(p) for p, n in counts.items()}
@@ -132,7 +131,7 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         {f"vote_{name}": vote for name, vote in rules.items()}))
     columns = [f"vote_{name}" for name in rules]
     counts = {tuple(r[c] for c in columns): r["count"] for r in voted.groupBy(*columns).count().collect()}
-    model = fit_votes(counts)
+    model = fit_votes(counts, len(rules))
     odds = F.lit(math.log(model.prior / (1 - model.prior)))
     for i, column in enumerate(columns):
         odds += (F.when(F.col(column) == GOOD, model.log_odds(i, GOOD))
