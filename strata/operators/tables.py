@@ -13,8 +13,10 @@ import re
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 HIDDEN_PROPERTY = "strata.hidden_columns"
 REQUIRE_FILTER_PROPERTY = "require_partition_filter"
@@ -252,13 +254,16 @@ def read_table(spark: SparkSession, table: str, partition_filter: Column | str |
 def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Dynamic partition overwrite: replace exactly the partitions present in ``df``.
 
-    ``df`` must hold the table's columns; they are selected in table order.
+    ``df`` must hold the table's columns; they are selected in table order.  Rows are
+    dealt out in ranges of partition and data columns, so a large partition is written
+    by several tasks and a task writes few partitions.
     """
     spark = df.sparkSession
     cols = table_columns(spark, table)
     parts = partition_columns(spark, table)
-    if parts and df.rdd.getNumPartitions() < write_parallelism(spark):
-        df = df.repartition(write_parallelism(spark), *parts)
+    if parts:
+        keys = parts + [c for c in cols if c not in parts and isinstance(df.schema[c].dataType, T.AtomicType)]
+        df = df.repartitionByRange(write_parallelism(spark), *keys).sortWithinPartitions(*keys)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
@@ -307,18 +312,28 @@ def delete_where(stage_fn, table: str, predicate: Column | str) -> None:
         staged = stage_fn(df.where(keep))
         insert(staged, table, overwrite=True)
         return
-    refs = set(re.findall(r"[A-Za-z_][A-Za-z0-9_]*", str(pred._jc.toString()) if hasattr(pred, "_jc") else predicate))
-    data_cols = set(df.columns) - set(parts)
     part_col = parts[0]
-    if len(parts) == 1 and not (refs & data_cols):
-        for v in partition_values(df.where(pred), part_col):
+    affected = partition_values(df.where(F.coalesce(pred, F.lit(False))), part_col)
+    if len(parts) == 1 and _reads_only(df.select(*parts), pred):
+        for v in affected:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition_clause({part_col: v})}")
         return
-    affected = partition_values(df.where(F.coalesce(pred, F.lit(False))), part_col)
     if not affected:
         return
-    survivors = df.where(F.col(part_col).isin(affected)).where(keep)
-    rewrite_partitions(stage_fn, survivors, table, part_col, affected)
+    in_affected = F.col(part_col).isin([v for v in affected if v is not None])
+    if None in affected:
+        in_affected = F.col(part_col).isNull() | F.coalesce(in_affected, F.lit(False))
+    rewrite_partitions(stage_fn, df.where(in_affected).where(keep), table, part_col, affected)
+
+
+def _reads_only(columns: DataFrame, predicate: Column) -> bool:
+    """Whether Spark can resolve ``predicate`` from these columns alone."""
+    fields = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in columns.schema)
+    try:
+        columns.sparkSession.sql(f"SELECT {fields}").where(predicate).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def upsert(stage_fn, table: str, source: DataFrame, key: str, part_col: str,

@@ -44,7 +44,7 @@ POS_CLUSTER_SPEC = TableSpec("trans_pos_part_cluster", (
     ("category", "string"), ("product", "string"), ("city", "string"), ("state", "string"),
     ("spendby", "string"), ("loadts", "timestamp"), ("loaddt", "date")),
     partition_by=("loaddt",), cluster_by=("custno", "txnno"),
-    comment="point of sale table with partition and clusters")
+    comment="store sales by load date, sorted by customer and transaction")
 
 MOBILE_PREFIX = "trans_mobile_autopart_"
 DEFAULT_YEARS = (2021, 2022, 2023)

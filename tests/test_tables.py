@@ -136,3 +136,23 @@ def test_rows_frame_literals(spark):
     assert rows[0].a == "it's" and rows[0].c == dt.datetime(2023, 9, 10, 10, 23, 10) and rows[1].b == 7
     empty = rows_frame(spark, [], "a string, b bigint")
     assert empty.count() == 0 and empty.columns == ["a", "b"]
+
+
+def test_delete_matches_names_like_spark_and_keeps_null_partitions(run):
+    spec = TableSpec("deletes", (("k", "int"), ("d", "date")), partition_by=("d",))
+    table = ensure_table(run.spark, run.curated("deletes"), spec)
+    rows = run.spark.sql("SELECT * FROM VALUES (1, DATE'2023-01-01'), (2, DATE'2023-01-01'), (1, NULL), (3, NULL) AS t(k, d)")
+    append(rows, table)
+    delete_where(lambda df: run.stage(df, "kept"), table, "K = 1")
+    assert sorted(r.k for r in run.spark.table(table).collect()) == [2, 3]
+    delete_where(lambda df: run.stage(df, "kept"), table, "D = DATE'2023-01-01'")
+    assert [r.k for r in run.spark.table(table).collect()] == [3]
+
+
+def test_large_partition_is_written_by_several_tasks(run):
+    spec = TableSpec("wide", (("k", "int"), ("d", "date")), partition_by=("d",))
+    table = ensure_table(run.spark, run.curated("wide"), spec)
+    append(run.spark.range(20000).selectExpr("CAST(id AS INT) AS k", "DATE'2023-01-01' AS d"), table)
+    delete_where(lambda df: run.stage(df, "kept"), table, "k % 10 = 0")
+    left = run.spark.table(table)
+    assert left.count() == 18000 and len(left.inputFiles()) > 1
