@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import checkpointed
 
+BAND_BITS = 5  # the low bits of a bucket's number hold its band
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for each node of ``edges`` (a, b); a component is its smallest node.
@@ -45,7 +47,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
 
 
-def link_buckets(signatures: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_buckets(signatures: DataFrame, confirm: Callable[[DataFrame], DataFrame],
+                 traits: Callable[[DataFrame], DataFrame] | None = None,
+                 possible: Callable[[Column, Column, Column], Column] | None = None) -> DataFrame:
     """(node, component) of the graph whose links are the confirmed pairs of all buckets.
 
     ``signatures`` has (id, bands), the bucket of each band; ``confirm`` returns those
@@ -53,16 +57,20 @@ def link_buckets(signatures: DataFrame, confirm: Callable[[DataFrame], DataFrame
     member is compared with the smallest, which joins most of a bucket into one
     component.  Members that are still apart are compared with another one, chosen at
     random in each bucket.  Then only the pairs across components are left, and all
-    of them are compared, so no link that matters is lost.
+    of them are compared, so no link that matters is lost.  ``traits`` gives (id, traits)
+    of some ids, and ``possible`` tells from two of them and the number of a shared band
+    whether the pair is worth a comparison there; the last step asks it inside the join,
+    so that hopeless and repeated pairs are never written.
     """
     # One shuffle serves both the count and the join.
     members = signatures.select("id", F.posexplode("bands").alias("band", "bucket")).select(
-        "id", F.xxhash64("band", "bucket").alias("bucket")).repartition("bucket")
+        "id", F.shiftleft(F.xxhash64("bucket"), BAND_BITS).bitwiseOR(F.col("band")).alias("bucket")).repartition("bucket")
     shared = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last")
     members = checkpointed(members.join(shared.drop("last"), "bucket"))
     pairs = checkpointed(members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
     links = confirm(pairs)
-    for choose in (_with_random_member, _across_components):
+    across = lambda apart: _across_components(apart, traits, possible)
+    for choose in (_with_random_member, across):
         apart = _apart(members, connected_components(links))
         more = checkpointed(choose(apart).distinct().join(pairs, ["a", "b"], "left_anti"))
         pairs, links = pairs.union(more), links.union(confirm(more))
@@ -91,12 +99,20 @@ def _with_random_member(apart: DataFrame) -> DataFrame:
             .select(*_pair("id", "c.id")))
 
 
-def _across_components(apart: DataFrame) -> DataFrame:
-    """All pairs of a bucket that lie in different components.
+def _across_components(apart: DataFrame, traits: Callable[[DataFrame], DataFrame] | None,
+                       possible: Callable[[Column, Column, Column], Column] | None) -> DataFrame:
+    """All pairs of a bucket that lie in different components and may be links.
 
     Each has an end outside the bucket's largest component, so only those members
     are joined with the bucket.
     """
-    outside = apart.where("component <> main").select("bucket", F.col("id").alias("o"), F.col("component").alias("own"))
-    return (outside.join(apart, "bucket").where("own <> component AND (component = main OR o < id)")
-            .select(*_pair("o", "id")))
+    condition = F.expr("own <> component AND (component = main OR o < id)")
+    if traits:
+        known = checkpointed(traits(apart.select("id").distinct()))
+        apart = apart.join(known, "id")
+        condition &= possible(F.col("own_traits"), F.col("traits"),
+                              F.col("bucket").bitwiseAND((1 << BAND_BITS) - 1))
+    outside = apart.where("component <> main").select(
+        F.col("bucket").alias("at"), F.col("id").alias("o"), F.col("component").alias("own"),
+        *([F.col("traits").alias("own_traits")] if traits else []))
+    return outside.join(apart, (F.col("at") == F.col("bucket")) & condition).select(*_pair("o", "id"))

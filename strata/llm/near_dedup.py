@@ -11,6 +11,7 @@ What is left is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,11 @@ SKETCH_LONGS = 8
 FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, BANDS * ROWS, np.uint64) * 2 + 1
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 SLACK = 0.25  # how far below the threshold an estimate may lie and still be confirmed
+# Finer sketches, for the few documents that stay apart from others of their buckets: the
+# estimate's standard deviation is below 0.018, so the slack is about four of them.
+FINE_FACTORS = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 63, 1024, np.uint64) * 2 + 1
+FINE_LONGS = 16
+FINE_SLACK = 0.07
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -52,28 +58,59 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(total)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, factors: np.ndarray = FACTORS) -> np.ndarray:
     """The smallest value of the set under each hash function."""
-    lowest = np.full(len(FACTORS), np.iinfo(np.uint64).max, np.uint64)
+    lowest = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(shingles), 2048):
-        np.minimum(lowest, (shingles[i:i + 2048, None] * FACTORS).min(axis=0), out=lowest)
+        np.minimum(lowest, (shingles[i:i + 2048, None] * factors).min(axis=0), out=lowest)
     return lowest
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
+def odd_sketch(samples: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
     """Parity bitmap: each sample flips one bit, so equal samples of two sets cancel out."""
-    bits = mixed(samples + np.arange(len(samples), dtype=np.uint64) * GOLDEN) % np.uint64(64 * SKETCH_LONGS)
-    parity = np.bincount(bits.astype(np.int64), minlength=64 * SKETCH_LONGS) % 2
+    bits = mixed(samples + np.arange(len(samples), dtype=np.uint64) * GOLDEN) % np.uint64(64 * longs)
+    parity = np.bincount(bits.astype(np.int64), minlength=64 * longs) % 2
     return np.packbits(parity.astype(np.uint8)).view(np.int64)
 
 
-def sketch_similarity(a: Column, b: Column) -> Column:
-    """Similarity estimated from the number of differing bits."""
-    size = 64 * SKETCH_LONGS
-    differing = sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_LONGS)),
-                    F.lit(0))
+def band_keys(samples: np.ndarray) -> np.ndarray:
+    """One key for the samples of each band."""
+    return mixed(samples.reshape(BANDS, ROWS) * FACTORS[:ROWS]).sum(axis=1, dtype=np.uint64).view(np.int64)
+
+
+def sketch_similarity(a: list[Column], b: list[Column], samples: int = BANDS * ROWS) -> Column:
+    """Similarity estimated from the number of differing bits of two sketches, given by their longs."""
+    size = 64 * len(a)
+    differing = sum((F.bit_count(x.bitwiseXOR(y)) for x, y in zip(a, b)), F.lit(0))
     share = F.least(2 * differing / size, F.lit(0.999))
-    return 1 + size / (4 * BANDS * ROWS) * F.log(1 - share)
+    return 1 + size / (4 * samples) * F.log(1 - share)
+
+
+def _traits(docs: DataFrame, words: int, id_type: str) -> DataFrame:
+    """(id, traits): each document's set size, band keys and finer sketch, as fields of their own."""
+    fields = ["size", *(f"band{i}" for i in range(BANDS)), *(f"bits{i}" for i in range(FINE_LONGS))]
+
+    def traits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = np.zeros((len(batch), len(fields)), np.int64)
+            for row, text in zip(rows, batch["text"]):
+                shingles = shingle_set(text, words)
+                fine = odd_sketch(signature(shingles, FINE_FACTORS), FINE_LONGS)
+                row[:] = np.concatenate([[len(shingles)], band_keys(signature(shingles)), fine])
+            yield pd.concat([batch[["id"]], pd.DataFrame(rows, batch.index, fields)], axis=1)
+
+    return (docs.mapInPandas(traits, f"id {id_type}, " + ", ".join(f"{f} long" for f in fields))
+            .select("id", F.struct(*fields).alias("traits")))
+
+
+def _possible(percent: int, a: Column, b: Column, band: Column) -> Column:
+    """Whether two documents may be linked, and ``band`` is the first in which they agree."""
+    earlier = F.lit(False)
+    for i in range(BANDS - 1):
+        earlier |= (band > i) & (a[f"band{i}"] == b[f"band{i}"])
+    bits = lambda traits: [traits[f"bits{i}"] for i in range(FINE_LONGS)]
+    return ((100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"])) & ~earlier
+            & (sketch_similarity(bits(a), bits(b), len(FINE_FACTORS)) >= percent / 100 - FINE_SLACK))
 
 
 def _features(docs: DataFrame, words: int, id_type: str) -> DataFrame:
@@ -83,8 +120,7 @@ def _features(docs: DataFrame, words: int, id_type: str) -> DataFrame:
             for key, text in zip(batch["id"], batch["text"]):
                 shingles = shingle_set(text, words)
                 lowest = signature(shingles)
-                bands = mixed(lowest.reshape(BANDS, ROWS) * FACTORS[:ROWS]).sum(axis=1, dtype=np.uint64)
-                rows.append((key, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), bands.view(np.int64),
+                rows.append((key, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), band_keys(lowest),
                              odd_sketch(lowest)))
             yield pd.DataFrame(rows, columns=["id", "n_shingles", "set_key", "bands", "sketch"])
 
@@ -96,10 +132,11 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int
                id_type: str) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough, after a look at their sketches."""
     sketches = classes.select("id", "sketch", "n_shingles")
+    bits = lambda sketch: [F.get(sketch, F.lit(i)) for i in range(SKETCH_LONGS)]
     likely = checkpointed(
         pairs.join(sketches.toDF("a", "sketch_a", "size_a"), "a").join(sketches.toDF("b", "sketch_b", "size_b"), "b")
         .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-        .where(sketch_similarity(F.col("sketch_a"), F.col("sketch_b")) >= percent / 100 - SLACK)
+        .where(sketch_similarity(bits("sketch_a"), bits("sketch_b")) >= percent / 100 - SLACK)
         .select("a", "b"))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,7 +168,9 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
     stands = checkpointed(features.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("class_id")))
     classes = features.join(stands.select(F.col("class_id").alias("id")), "id", "left_semi")
 
-    components = link_buckets(classes.select("id", "bands"), lambda pairs: _confirmed(pairs, classes, texts, words, percent, id_type))
+    components = link_buckets(
+        classes.select("id", "bands"), lambda pairs: _confirmed(pairs, classes, texts, words, percent, id_type),
+        lambda ids: _traits(texts.join(ids, "id", "left_semi"), words, id_type), partial(_possible, percent))
     components = components.toDF("class_id", "component_id")
     found = stands.join(components, "class_id", "left").select(
         "set_key", F.coalesce("component_id", "class_id").alias("component_id"))
