@@ -19,6 +19,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -39,11 +40,11 @@ BEGINS = 8  # added to a state whose character begins a word
 # Unicode's White_Space property.
 WHITE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
-CACHE_WORDS = 400_000
+CACHE_WORDS = 800_000
 SCAN_ROWS = 4096
 BATCH_CHARS = 1_000_000
-MATRIX_BYTES = 32  # longer words are merged one by one, with a queue
-NO_RANK = np.iinfo(np.int32).max
+SHORT_BYTES = 64  # longer words are merged with a queue
+NO_RANK = 1 << 31
 
 
 def _transitions() -> np.ndarray:
@@ -138,6 +139,22 @@ def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Join the adjacent pair of lowest rank, leftmost first, until none is a token."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > SHORT_BYTES:
+        return _merge_long(word, ranks)
+    cuts = list(range(len(word) + 1))
+    pairs = [ranks.get(word[i:i + 2], NO_RANK) for i in range(len(word) - 1)]
+    while pairs and (lowest := min(pairs)) != NO_RANK:
+        i = pairs.index(lowest)
+        del pairs[i], cuts[i + 1]
+        if i < len(pairs):
+            pairs[i] = ranks.get(word[cuts[i]:cuts[i + 2]], NO_RANK)
+        if i:
+            pairs[i - 1] = ranks.get(word[cuts[i - 1]:cuts[i + 1]], NO_RANK)
+    return [ranks[word[a:b]] for a, b in zip(cuts, cuts[1:])]
+
+
+def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same with a queue of pairs, so that time grows little faster than the word."""
     n = len(word)
     end = list(range(1, n + 1))  # end of the part that begins here; 0 once it is joined to the left
     before = list(range(-1, n))
@@ -162,73 +179,27 @@ def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class PairTable:
-    """Which two adjacent tokens join to which token, for merging many words at once."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.size = max(ranks.values()) + 1
-        joined = {ranks[a] * self.size + ranks[b]: rank for token, rank in ranks.items()
-                  for i in range(1, len(token)) if (a := token[:i]) in ranks and (b := token[i:]) in ranks}
-        self.keys = np.array(sorted(joined), np.int64)
-        self.ranks = np.array([joined[k] for k in self.keys.tolist()], np.int32)
-        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-
-    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Rank of the joined token, or NO_RANK; a negative id joins nothing."""
-        keys = left * self.size + right
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.ranks[at], NO_RANK)
-
-    def merge(self, words: list[bytes]) -> list[bytes]:
-        """Token ids, as packed 32-bit numbers, of words of similar length.
-
-        Each round joins the best pair of every word that still has one.
-        """
-        sizes = np.array([len(w) for w in words])
-        width = int(sizes.max()) + 1
-        ids = np.full((len(words), width), -1, np.int64)
-        inside = np.arange(width) < sizes[:, None]
-        ids[inside] = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
-        ranks = np.full((len(words), width), NO_RANK, np.int32)
-        ranks[:, :-1] = self.rank(ids[:, :-1], ids[:, 1:])
-        done, row = [None] * len(words), np.arange(len(words))
-        while len(row):
-            best = ranks.argmin(axis=1)
-            more = ranks[np.arange(len(row)), best] != NO_RANK
-            found = ids[~more]
-            flat = found[found >= 0].astype(np.int32).tobytes()
-            ends = (4 * np.cumsum((found >= 0).sum(axis=1))).tolist()
-            for r, a, b in zip(row[~more].tolist(), [0, *ends], ends):
-                done[r] = flat[a:b]
-            row, best, ids, ranks = row[more], best[more], ids[more], ranks[more]
-            at = np.arange(len(row))
-            ids[at, best] = ranks[at, best]
-            step = np.minimum(np.arange(width) + (np.arange(width) > best[:, None]), width - 1)
-            ids, ranks = np.take_along_axis(ids, step, 1), np.take_along_axis(ranks, step, 1)
-            ranks[at, best] = self.rank(ids[at, best], ids[at, np.minimum(best + 1, width - 1)])
-            left = np.maximum(best - 1, 0)
-            ranks[at, left] = np.where(best > 0, self.rank(ids[at, left], ids[at, best]), ranks[at, left])
-        return done
-
-
 class Encoder:
     """Encodes texts by one rank table and remembers the words it has merged."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.pairs = PairTable(ranks)
         self.known: dict[str, bytes] = {}  # packed ids
 
-    def _learn(self, words: set[str]) -> None:
-        by_width: dict[int, list[str]] = {}
-        for word in words:
-            n = len(word.encode())
-            if n > MATRIX_BYTES:
-                self.known[word] = np.array(merge_pairs(word.encode(), self.ranks), np.int32).tobytes()
-            else:
-                by_width.setdefault(n // 4, []).append(word)
-        for same in by_width.values():
-            self.known.update(zip(same, self.pairs.merge([w.encode() for w in same])))
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word; new words are merged once and kept."""
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            if len(self.known) > CACHE_WORDS:
+                self.known.clear()
+            for i, found in enumerate(ids):
+                if found is None:
+                    word = words[i]
+                    if (found := self.known.get(word)) is None:
+                        merged = merge_pairs(word.encode(), self.ranks)
+                        found = self.known[word] = pack(f"{len(merged)}i", *merged)
+                    ids[i] = found
+        return ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; no special tokens."""
@@ -236,14 +207,7 @@ class Encoder:
             return []
         joined, starts = word_starts(texts)
         cuts = starts.tolist()
-        words = [joined[a:b] for a, b in zip(cuts, [*cuts[1:], len(joined)])]
-        distinct = set(words)
-        if missing := distinct - self.known.keys():
-            if len(self.known) + len(missing) > CACHE_WORDS:
-                self.known.clear()
-                missing = distinct
-            self._learn(missing)
-        parts = list(map(self.known.__getitem__, words))
+        parts = self._word_ids([joined[a:b] for a, b in zip(cuts, [*cuts[1:], len(joined)])])
         ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]) - 1).tolist()
         return [np.frombuffer(b"".join(parts[a:b]), np.int32) for a, b in zip([0, *(e + 1 for e in ends)], ends)]
 
