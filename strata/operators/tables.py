@@ -159,8 +159,7 @@ def insert(df: DataFrame, table: str, spec: TableSpec | None = None, columns: li
            static_partition: dict | None = None, overwrite: bool = False) -> None:
     """``INSERT [OVERWRITE] t [PARTITION (...)] [(cols)] SELECT``.
 
-    With ``columns`` the rows go in by name into those columns; without, by
-    position in table order.  A static partition spec limits an overwrite to
+    Columns are matched by name: those in ``columns``, or all of the table.  A static partition spec limits an overwrite to
     exactly that partition, which also clears it when ``df`` is empty.
     """
     spark = df.sparkSession
@@ -179,10 +178,23 @@ def insert(df: DataFrame, table: str, spec: TableSpec | None = None, columns: li
 
 def append(df: DataFrame, table: str, spec: TableSpec | None = None, columns: list[str] | None = None,
            static_partition: dict | None = None) -> None:
-    """Append rows, by position or into the named ``columns``."""
+    """Append rows, by name: into all columns of the table or only the named ``columns``."""
     insert(df, table, spec, columns, static_partition, overwrite=False)
 
 
+def append_by_position(df: DataFrame, table: str) -> None:
+    """Append rows column by column in order, whatever the columns are called.
+
+    Spark refuses a different number of columns and types that don't fit before it
+    writes; a value that is too large for its column fails the write as a whole.
+    """
+    view = _view(df)
+    try:
+        df.sparkSession.sql(f"INSERT INTO {table} SELECT * FROM {view}")
+    finally:
+        df.sparkSession.catalog.dropTempView(view)
+
+
 def replace_partition(df: DataFrame, table: str, values: dict, spec: TableSpec | None = None) -> None:
     """Replace exactly one partition: rerun-safe, and an empty batch empties it."""
     insert(df, table, spec, static_partition=values, overwrite=True)
@@ -240,9 +252,8 @@ def read_table(spark: SparkSession, table: str, partition_filter: Column | str |
         df = df.where(partition_filter)
     if props.get(REQUIRE_FILTER_PROPERTY, "false").lower() == "true":
         parts = partition_columns(spark, table)
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        found = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
-        if partition_filter is None or not any(any(p in f for p in parts) for f in found):
+        if partition_filter is None or not (
+                _reads_only(spark.table(table).select(*parts), partition_filter) or _prunes(df, parts)):
             raise PartitionFilterRequired(
                 f"{table} requires a filter on partition column(s) {', '.join(parts)}")
     hidden = [c for c in props.get(HIDDEN_PROPERTY, "").split(",") if c]
@@ -251,6 +262,12 @@ def read_table(spark: SparkSession, table: str, partition_filter: Column | str |
     return df
 
 
+def _prunes(df: DataFrame, parts: list[str]) -> bool:
+    """Whether a part of the filter of ``df`` reaches a partition column in the scan."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return any(p in found for found in re.findall(r"PartitionFilters: \[([^\]]*)\]", plan) for p in parts)
+
+
 def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Dynamic partition overwrite: replace exactly the partitions present in ``df``.
 

@@ -18,7 +18,8 @@ from strata.context import Run
 from strata.functions import (clamp_date, code_digits, code_letters, combine_ts, dense_keys, full_name,
                               geo_point, parse_date, year_of, year_of_birth)
 from strata.functions.keys import with_row_ids
-from strata.operators.tables import (TableSpec, append, create_like, ensure_table, reload, replace_partition,
+from strata.operators.tables import (TableSpec, append, append_by_position, create_like, delete_where,
+                                     ensure_table, insert, reload, replace_partition,
                                      replace_table, table_exists)
 from strata.operators.transforms import dedup
 from strata.operators.local import rows_frame
@@ -46,6 +47,11 @@ POS_CLUSTER_SPEC = TableSpec("trans_pos_part_cluster", (
     partition_by=("loaddt",), cluster_by=("custno", "txnno"),
     comment="store sales by load date, sorted by customer and transaction")
 
+CONFORMED_SALES_SPEC = TableSpec("conformed_sales", (
+    ("txnno", "decimal(38,9)"), ("txndt", "date"), ("custno", "bigint"), ("amount", "double"),
+    ("category", "string"), ("product", "string"), ("city", "string"), ("state", "string"),
+    ("spendby", "string"), ("lines", "bigint")), comment="one row per store sale, for analysis")
+
 MOBILE_PREFIX = "trans_mobile_autopart_"
 DEFAULT_YEARS = (2021, 2022, 2023)
 MOBILE_SHARD_SPEC = TableSpec("trans_mobile_autopart", (
@@ -135,6 +141,16 @@ def furniture_items_reload(run: Run, staged_items: DataFrame, category: str = "F
     return run.spark.table(table)
 
 
+def furniture_items_restore(run: Run) -> DataFrame:
+    """Put all rows of the furniture table back into the web-item table.
+
+    The tables name their columns differently, so columns are matched by position.
+    """
+    table = run.curated(ONLINE_PART_SPEC.name)
+    append_by_position(run.spark.table(run.curated(FURNITURE_TABLE)), table)
+    return run.spark.table(table)
+
+
 # --------------------------------------------------------------------------- store sales
 def shape_pos(run: Run, raw: DataFrame, loaddt=None, loadts=None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Curated sale rows: parsed date (strict), product default, load stamps.
@@ -165,6 +181,27 @@ def pos_clustered_append(run: Run, raw: DataFrame, rerun: str = "append") -> Dat
     return staged
 
 
+def conform_sales(run: Run, raw: DataFrame) -> DataFrame:
+    """Each store sale once, with one spelling per category and payment method.
+
+    Of a transaction's lines the one from the latest landing file stays; within a file,
+    the first by its values.  ``lines`` tells how many were sent.  Replaces the table.
+    """
+    plain = lambda c: F.lower(F.trim(c)).alias(c)
+    sales = shape_pos(run, raw, carry=("src_file",)).select(
+        "txnno", "txndt", "custno", "amount", plain("category"), "product", "city", "state", plain("spendby"),
+        "src_file")
+    landed = F.try_to_date(F.regexp_extract("src_file", r"(\d{8})(\.[A-Za-z0-9]+)?$", 1), "yyyyMMdd")
+    values = [c for c, _ in CONFORMED_SALES_SPEC.columns if c not in ("txnno", "lines")]
+    latest = dedup(sales, ["txnno"], [landed.desc_nulls_last(), F.desc("src_file"),
+                                      *[F.asc_nulls_last(c) for c in values]])
+    lines = raw.groupBy("txnno").agg(F.count("*").alias("lines"))
+    staged = run.stage(latest.join(lines, "txnno").select("txnno", *values, "lines"), "conformed_sales")
+    table = run.curated(CONFORMED_SALES_SPEC.name)
+    replace_table(staged, table, CONFORMED_SALES_SPEC)
+    return run.spark.table(table)
+
+
 # --------------------------------------------------------------------------- mobile
 def route_mobile(raw: DataFrame, years: tuple[int, ...], as_of) -> DataFrame:
     """Route each raw mobile row to a year table, or mark it dropped with a reason.
@@ -218,30 +255,37 @@ def dropped_rows(staged: DataFrame) -> DataFrame:
         *[F.col(f"_raw_{c}").alias(c) for c in MOBILE_RAW_COLUMNS], F.col("_reason").alias("reason"))
 
 
-def mobile_year_shard_load(run: Run, raw: DataFrame, years: tuple[int, ...] = DEFAULT_YEARS) -> DataFrame:
+def mobile_year_shard_load(run: Run, raw: DataFrame, years: tuple[int, ...] = DEFAULT_YEARS,
+                           rerun: str = "append") -> DataFrame:
     """Curate mobile rows into ``trans_mobile_autopart_<year>`` tables.
 
     The raw table is read once: rows are routed, shaped and staged partitioned
     by target, then each year table appends only its own staged partition
     (pruned read) by named columns into the hidden ingestion-day partition.
-    Dropped rows go to a side table.  Returns the shard rows with
+    Dropped rows go to a side table.  With ``rerun='replace'`` the rows take the place
+    of all that the run's day left before.  Returns the shard rows with
     ``table_suffix`` and flat ``lon``/``lat``.
     """
+    if rerun not in ("append", "replace"):
+        raise ValueError("rerun must be 'append' or 'replace'")
     years = tuple(sorted(years))
     staged = run.stage(shape_mobile(run, route_mobile(raw, years, run.as_of)), "mobile_rows",
                        partition_by=["table_suffix"])
     ensure_shards(run, years)
     for y in years:
         rows = staged.where(F.col("table_suffix") == str(y))
-        append(rows, shard_table(run, y), columns=MOBILE_WRITE_COLUMNS,
-               static_partition={"ingest_date": run.as_of})
+        insert(rows, shard_table(run, y), columns=MOBILE_WRITE_COLUMNS,
+               static_partition={"ingest_date": run.as_of}, overwrite=rerun == "replace")
     counts = {r["table_suffix"]: r["count"] for r in staged.groupBy("table_suffix").count().collect()}
     for y in years:
-        run.log_write(f"{MOBILE_PREFIX}{y}", "curated", counts.get(str(y), 0), "append")
+        run.log_write(f"{MOBILE_PREFIX}{y}", "curated", counts.get(str(y), 0),
+                      "replace_partition" if rerun == "replace" else "append")
     dropped = dropped_rows(staged)
     side = run.curated(MOBILE_DROPPED_TABLE)
     if not table_exists(run.spark, side):
         create_like(dropped.withColumn("loadts", run.load_ts_col()), side)
+    elif rerun == "replace":
+        delete_where(lambda df: run.stage(df, "mobile_dropped"), side, F.to_date("loadts") == run.as_of_col())
     append(dropped.withColumn("loadts", run.load_ts_col()), side)
     run.last_mobile_counts = counts
     return flat_points(staged.where(F.col("table_suffix") != "dropped"))
@@ -270,8 +314,13 @@ def shard_counts(staged_or_routed: DataFrame, years: tuple[int, ...] = DEFAULT_Y
 
 # --------------------------------------------------------------------------- daily run
 def curation_daily_run(run: Run, consumers: DataFrame, orders: DataFrame, pos: DataFrame,
-                       mobile: DataFrame, years: tuple[int, ...] = DEFAULT_YEARS) -> DataFrame:
-    """All curation blocks with one load time; one row per curated table written."""
+                       mobile: DataFrame, years: tuple[int, ...] = DEFAULT_YEARS,
+                       rerun: str = "append") -> DataFrame:
+    """All curation blocks with one load time; one row per curated table written.
+
+    To repeat a day, pass ``rerun='replace'``: its sales and mobile rows are then replaced
+    too, not added again.
+    """
     written = []
     cons = consumer_full_refresh(run, consumers)
     written.append((CONSUMER_FULL_SPEC.name, cons.count()))
@@ -280,9 +329,9 @@ def curation_daily_run(run: Run, consumers: DataFrame, orders: DataFrame, pos: D
     written.append((ONLINE_PART_SPEC.name, items.count()))
     furn = furniture_items_reload(run, items)
     written.append((FURNITURE_TABLE, furn.count()))
-    added = pos_clustered_append(run, pos)
+    added = pos_clustered_append(run, pos, rerun)
     written.append((POS_CLUSTER_SPEC.name, added.count()))
-    mobile_year_shard_load(run, mobile, years)
+    mobile_year_shard_load(run, mobile, years, rerun)
     for y in sorted(years):
         written.append((f"{MOBILE_PREFIX}{y}", int(run.last_mobile_counts.get(str(y), 0))))
     return rows_frame(run.spark, written, "table_name string, rows_written bigint")

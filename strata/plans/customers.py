@@ -34,12 +34,15 @@ EXTERNAL_TABLE = "cust_ext"
 UPDATE_COLUMNS = ["name", "age", "profession", "datadt"]
 
 
-def shape_customers(rows: DataFrame, datadt) -> DataFrame:
-    """custno, name (first, comma, last; NULL if either NULL), age, profession ('na'), datadt."""
+def shape_customers(rows: DataFrame, datadt, carry: tuple[str, ...] = ()) -> DataFrame:
+    """custno, name (first, comma, last; NULL if either NULL), age, profession ('na'), datadt.
+
+    ``carry`` names extra input columns kept at the end.
+    """
     d = datadt if not isinstance(datadt, (dt.date, str)) else F.lit(datadt if isinstance(datadt, dt.date)
                                                                   else dt.date.fromisoformat(datadt))
     return rows.select("custno", full_name("firstname", "lastname", ",").alias("name"), "age",
-                       F.coalesce(F.col("profession"), F.lit("na")).alias("profession"), d.alias("datadt"))
+                       F.coalesce(F.col("profession"), F.lit("na")).alias("profession"), d.alias("datadt"), *carry)
 
 
 def business_date_of(paths: list[str]) -> dt.date:
@@ -107,6 +110,8 @@ def customer_current_merge(run: Run, paths: list[str], landing_root: str | None
     table = ensure_table(run.spark, run.curated(CURRENT_SPEC.name), CURRENT_SPEC)
     upsert(lambda df: run.stage(df, "merge_result"), table, rows, "custno", "datadt", UPDATE_COLUMNS)
     run.log_write(CURRENT_SPEC.name, "curated", rows.count(), "merge")
+    for r in partition_counts(run.spark.table(table), "datadt").collect():  # one row per partition
+        log.info("current state holds %d rows of %s", r["rows"], r["datadt"])
     return run.spark.table(table)
 
 
@@ -179,7 +184,8 @@ def stage_all_extracts(run: Run, files: list[str], landing_root: str | None = No
     good = staged.where(~F.col("_bad"))
     if bad_dates:
         good = good.where(~F.col("datadt").isin(bad_dates))
-    shaped = shape_customers(good, F.col("datadt"))
+    # The fields as sent tell whether repeated rows of a customer are the same.
+    shaped = shape_customers(good.withColumn("_sent", F.struct(*CUSTOMER_FIELDS)), F.col("datadt"), ("_sent",))
     report.applied = sorted({name_date(p) for p in named} - set(bad_dates))
     return shaped, report
 
@@ -220,6 +226,8 @@ def customer_merge_replay(run: Run, files: list[str], landing_root: str | None =
             continue
         applied.append(d)
     report.applied = applied
+    for d, file_name, reason in report.rejected:
+        log.warning("skipped %s %s: %s", d, file_name or "", reason)
     if conflicts:
         out = conflicts[0]
         for c in conflicts[1:]:

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.context import SAMPLE_LOAD_TS, Run
-from strata.operators.tables import (delete_where, read_shards, read_table, set_properties)
+from strata.operators.tables import create_like, delete_where, insert, read_shards, read_table, set_properties
 from strata.operators.transforms import combine, preview
-from strata.plans import analytics, checks, curation
+from strata.plans import analytics, checks, curation, warehouse
 from strata.plans.curation import DEFAULT_YEARS, MOBILE_PREFIX
 from strata.sources import extract
 from strata.operators.local import rows_frame
@@ -143,6 +143,10 @@ def delete_pos_rows(spark: SparkSession, source_dir: str,
     return spark.table(name)
 
 
+def conformed_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return curation.conform_sales(_run(spark), table(spark, source_dir, "pos_txn"))
+
+
 def repeated_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.pos_repeated_transactions(table(spark, source_dir, "pos_txn"))
 
@@ -209,6 +213,17 @@ def daily_curation(spark: SparkSession, source_dir: str, load_ts=SAMPLE_LOAD_TS)
         table(spark, source_dir, "pos_txn"), table(spark, source_dir, "mobile_txn"))
 
 
+def repeat_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Curate two days, then the second again: rows per table and load time."""
+    sources = [table(spark, source_dir, t) for t in ("consumer_raw", "online_orders", "pos_txn", "mobile_txn")]
+    day1 = _run(spark, dt.datetime(2023, 9, 9, 10, 23, 10, tzinfo=dt.timezone.utc))
+    curation.curation_daily_run(day1, *sources)
+    curation.curation_daily_run(day1.with_load_ts(SAMPLE_LOAD_TS), *sources)
+    again = day1.with_load_ts(dt.datetime(2023, 9, 10, 15, tzinfo=dt.timezone.utc))
+    curation.curation_daily_run(again, *sources, rerun="replace")
+    return warehouse.rows_by_load(again)
+
+
 def reconcile_raw_curated(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units read from each raw source against rows the daily run wrote."""
     written = {r["table_name"]: r["rows_written"] for r in daily_curation(spark, source_dir).collect()}
@@ -232,7 +247,12 @@ def extract_file_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return extract.quarantine(table(spark, source_dir, "cust_extract_lines"))
+    """Malformed extract lines, set aside in a table of their own."""
+    run = _run(spark)
+    bad = extract.quarantine(table(spark, source_dir, "cust_extract_lines"))
+    name = create_like(bad, run.raw("cust_extract_quarantine"))
+    insert(bad, name, overwrite=True)
+    return spark.table(name)
 
 
 def extract_repeated_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -113,10 +113,12 @@ def repeated_customers(lines: DataFrame) -> DataFrame:
     good = classify_lines(lines.where(F.col("line_no") > 1)).where(F.col("reason").isNull())
     p = line_fields(F.col("line"))
     parsed = good.select("file_name", file_date(F.col("file_name")).alias("business_date"),
-                         p["custno"].cast("bigint").alias("custno"), F.col("line"))
+                         p["custno"].cast("bigint").alias("custno"),
+                         F.struct(*[p[f].cast("bigint") if f == "age" else p[f] for f in CUSTOMER_FIELDS
+                                    if f != "custno"]).alias("fields"))
     parsed = parsed.where(F.col("business_date").isNotNull() & F.col("custno").isNotNull())
     return (parsed.groupBy("business_date", "custno").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("file_name").alias("files"),
-        (F.min("line") == F.max("line")).alias("identical"))
+        (F.min("fields") == F.max("fields")).alias("identical"))
         .where("rows >= 2")
         .select("business_date", "custno", F.col("rows").cast("bigint"), F.col("files").cast("bigint"), "identical"))
