@@ -252,8 +252,10 @@ def read_table(spark: SparkSession, table: str, partition_filter: Column | str |
         df = df.where(partition_filter)
     if props.get(REQUIRE_FILTER_PROPERTY, "false").lower() == "true":
         parts = partition_columns(spark, table)
-        if partition_filter is None or not (
-                _reads_only(spark.table(table).select(*parts), partition_filter) or _prunes(df, parts)):
+        whole = spark.table(table)
+        # Spark folds a filter that nothing can pass, so the plan alone doesn't tell.
+        if partition_filter is None or _reads_only(whole.drop(*parts), partition_filter) or not (
+                _reads_only(whole.select(*parts), partition_filter) or _prunes(df, parts)):
             raise PartitionFilterRequired(
                 f"{table} requires a filter on partition column(s) {', '.join(parts)}")
     hidden = [c for c in props.get(HIDDEN_PROPERTY, "").split(",") if c]

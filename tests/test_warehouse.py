@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from strata.operators.tables import (TableSpec, append, append_by_position, drop_tables, ensure_table, read_table,
-                                     set_properties, table_exists)
+from strata.operators.tables import (PartitionFilterRequired, TableSpec, append, append_by_position, drop_tables,
+                                     ensure_table, read_table, set_properties, table_exists)
 from strata.plans import curation, customers, jobs
 from strata.sources.extract import repeated_customers
 
@@ -38,6 +38,9 @@ def test_required_partition_filter_takes_an_empty_set(spark, run):
     set_properties(spark, t, {"require_partition_filter": "true"})
     assert read_table(spark, t, {"d": []}).count() == 0
     assert [r.id for r in read_table(spark, t, {"d": [D2]}).collect()] == [2]
+    for predicate in ("true", "id = 1"):
+        with pytest.raises(PartitionFilterRequired):
+            read_table(spark, t, predicate)
 
 
 def test_mobile_day_can_be_replaced(spark, run, sf):
