@@ -90,6 +90,20 @@ def test_repeated_lines(spark):
     assert (found[5].text, found[6].text) == (None, "")
 
 
+@pytest.mark.parametrize("length", [20, 40, 100])
+def test_barely_similar_lines_are_found(spark, length):
+    rng, rows = random.Random(length), []
+    shingles = lambda line: {line[i:i + lines.SHINGLE_CHARS] for i in range(len(line) - lines.SHINGLE_CHARS + 1)}
+    for _ in range(500):
+        line = "".join(rng.choice("abcdefghijklmnop") for _ in range(length))
+        changed = (length - lines.SHINGLE_CHARS + 1) // 9
+        other = line[:-changed] + "z" * changed
+        assert 0.8 <= len(shingles(line) & shingles(other)) / len(shingles(line) | shingles(other)) < 0.86
+        rows += [(len(rows), line), (len(rows) + 1, other)]
+    found = {r.id for r in lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found <= set(range(1, 1000, 2)) and len(found) >= 485
+
+
 def test_exact_copies_across_batches(spark, docs, texts):
     index = f"digests_{uuid.uuid4().hex[:8]}"
     exact_dedup.create_index(spark, index, buckets=4)
