@@ -19,6 +19,8 @@ from strata.llm.common import WORD, checkpointed
 
 MAX_PASSES = 3
 ROUNDS = 24
+# A word with the white space after it; the first also has what is before it.
+SPACED_WORD = rf"(?:\A[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*"
 
 
 def word_count(text: Column) -> Column:
@@ -150,15 +152,16 @@ def _draw_blocks(sources: DataFrame, total_slots: float, shard_slots: int, seed:
 def mixed_texts(docs: DataFrame, mix: Mix, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The mix itself: the columns of ``docs``, one row for each time a piece is taken.
 
-    A row's text is the piece's words with single spaces between them.
+    A row's text is cut out of the document, from the piece's first word up to the next
+    piece, so that all pieces of a document joined together are its exact text.
     """
     pieces = mix.pieces.select(F.col("id").alias("_id"), "from_word", "n_words", "times")
-    words = F.regexp_extract_all(docs[text_col], F.lit(WORD), F.lit(0))
+    words = F.regexp_extract_all(docs[text_col], F.lit(SPACED_WORD), F.lit(0))
     grouped = pieces.groupBy("_id").agg(F.collect_list(F.struct("from_word", "n_words", "times")).alias("_pieces"))
     rows = (docs.join(grouped, docs[id_col] == F.col("_id"))
             .withColumn("_words", words)
             .withColumn("_piece", F.explode("_pieces"))
             .withColumn("_text", F.array_join(F.slice("_words", (F.col("_piece.from_word") + 1).cast("int"),
-                                                      F.col("_piece.n_words").cast("int")), " "))
+                                                      F.col("_piece.n_words").cast("int")), ""))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_piece.times")))))
     return rows.select(*[F.col("_text").alias(c) if c == text_col else docs[c] for c in docs.columns])

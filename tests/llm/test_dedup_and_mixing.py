@@ -136,6 +136,15 @@ def test_mix_meets_targets(docs, texts):
     assert sum(len(r.text.split()) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_mixed_pieces_keep_white_space(spark):
+    text = "  def f(x):\n\n\treturn x \r\n"
+    pieces = spark.createDataFrame([(1, 0, 0, 2, 1), (1, 1, 2, 2, 2)],
+                                   "id long, block long, from_word long, n_words long, times long")
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    mixed = Counter(r.text for r in mixing.mixed_texts(docs, mixing.Mix(docs, pieces)).collect())
+    assert mixed == {"  def f(x):\n\n\t": 1, "return x \r\n": 2}
+
+
 def test_targets_stop_at_three_passes():
     targets = mixing.share_targets({"a": 10, "b": 1000, None: 0}, (5, 2, 1))
     assert targets == {"a": 30.0, "b": 980.0, None: 0.0}
