@@ -86,10 +86,17 @@ def test_repeated_lines(spark):
     found = {r.doc_id: r for r in lines.drop_repeated_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1].text == rows[1][1] and found[7].text == rows[6][1]
-    assert (found[2].text, found[3].text, found[4].text) == ("", "short", "short")
+    assert (found[2].text, found[3].text, found[4].text) == ("", "short", "")
     assert (found[5].text, found[6].text) == (None, "")
 
 
+def test_short_lines_are_compared(spark):
+    rows = [(1, "Home\n\n今日は晴れです。\n}"), (2, "home\t\n\n今日は晴れです。\nHouse\n \n}"), (3, "press any key"), (4, "press any key!")]
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "\nHouse\n ", 3: "press any key", 4: ""}
+
+
 @pytest.mark.parametrize("length", [20, 40, 100])
 def test_barely_similar_lines_are_found(spark, length):
     rng, rows = random.Random(length), []
