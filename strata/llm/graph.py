@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import checkpointed
 
-BAND_BITS = 5  # the low bits of a bucket's number hold its band
+BAND_BITS = 6  # the low bits of a bucket's number hold its band
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

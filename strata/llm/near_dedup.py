@@ -10,6 +10,7 @@ What is left is confirmed on the full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -20,12 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import checkpointed
-from strata.llm.graph import link_buckets
+from strata.llm.graph import BAND_BITS, link_buckets
 
-BANDS, ROWS = 28, 6
+ROWS = 6       # samples of a band, or fewer for low thresholds
+MISSED = 2e-6  # share of the pairs right at the threshold that agree in no band
 SKETCH_LONGS = 8
 # Odd factors of the hash functions, from a fixed seed.
-FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, BANDS * ROWS, np.uint64) * 2 + 1
+FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, ROWS << BAND_BITS, np.uint64) * 2 + 1
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 SLACK = 0.25  # how far below the threshold an estimate may lie and still be confirmed
 # Finer sketches, for the few documents that stay apart from others of their buckets: the
@@ -35,6 +37,16 @@ FINE_LONGS = 16
 FINE_SLACK = 0.07
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """(bands, rows): the samples that find pairs at the threshold, but for MISSED of them."""
+    similarity = min(percent, 99) / 100
+    for rows in range(ROWS, 0, -1):
+        bands = math.ceil(math.log(MISSED) / math.log1p(-similarity ** rows))
+        if bands <= 1 << BAND_BITS:
+            return bands, rows
+    raise ValueError(f"{percent}% is too low a threshold for near-duplicates")
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -58,7 +70,7 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(total)
 
 
-def signature(shingles: np.ndarray, factors: np.ndarray = FACTORS) -> np.ndarray:
+def signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The smallest value of the set under each hash function."""
     lowest = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(shingles), 2048):
@@ -73,12 +85,12 @@ def odd_sketch(samples: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
     return np.packbits(parity.astype(np.uint8)).view(np.int64)
 
 
-def band_keys(samples: np.ndarray) -> np.ndarray:
+def band_keys(samples: np.ndarray, rows: int) -> np.ndarray:
     """One key for the samples of each band."""
-    return mixed(samples.reshape(BANDS, ROWS) * FACTORS[:ROWS]).sum(axis=1, dtype=np.uint64).view(np.int64)
+    return mixed(samples.reshape(-1, rows) * FACTORS[:rows]).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
-def sketch_similarity(a: list[Column], b: list[Column], samples: int = BANDS * ROWS) -> Column:
+def sketch_similarity(a: list[Column], b: list[Column], samples: int) -> Column:
     """Similarity estimated from the number of differing bits of two sketches, given by their longs."""
     size = 64 * len(a)
     differing = sum((F.bit_count(x.bitwiseXOR(y)) for x, y in zip(a, b)), F.lit(0))
@@ -86,17 +98,19 @@ def sketch_similarity(a: list[Column], b: list[Column], samples: int = BANDS * R
     return 1 + size / (4 * samples) * F.log(1 - share)
 
 
-def _traits(docs: DataFrame, words: int, id_type: str) -> DataFrame:
+def _traits(docs: DataFrame, words: int, percent: int, id_type: str) -> DataFrame:
     """(id, traits): each document's set size, band keys and finer sketch, as fields of their own."""
-    fields = ["size", *(f"band{i}" for i in range(BANDS)), *(f"bits{i}" for i in range(FINE_LONGS))]
+    bands, per_band = banding(percent)
+    fields = ["size", *(f"band{i}" for i in range(bands)), *(f"bits{i}" for i in range(FINE_LONGS))]
 
     def traits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = np.zeros((len(batch), len(fields)), np.int64)
             for row, text in zip(rows, batch["text"]):
                 shingles = shingle_set(text, words)
+                keys = band_keys(signature(shingles, FACTORS[:bands * per_band]), per_band)
                 fine = odd_sketch(signature(shingles, FINE_FACTORS), FINE_LONGS)
-                row[:] = np.concatenate([[len(shingles)], band_keys(signature(shingles)), fine])
+                row[:] = np.concatenate([[len(shingles)], keys, fine])
             yield pd.concat([batch[["id"]], pd.DataFrame(rows, batch.index, fields)], axis=1)
 
     return (docs.mapInPandas(traits, f"id {id_type}, " + ", ".join(f"{f} long" for f in fields))
@@ -106,22 +120,24 @@ def _traits(docs: DataFrame, words: int, id_type: str) -> DataFrame:
 def _possible(percent: int, a: Column, b: Column, band: Column) -> Column:
     """Whether two documents may be linked, and ``band`` is the first in which they agree."""
     earlier = F.lit(False)
-    for i in range(BANDS - 1):
+    for i in range(banding(percent)[0] - 1):
         earlier |= (band > i) & (a[f"band{i}"] == b[f"band{i}"])
     bits = lambda traits: [traits[f"bits{i}"] for i in range(FINE_LONGS)]
     return ((100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"])) & ~earlier
             & (sketch_similarity(bits(a), bits(b), len(FINE_FACTORS)) >= percent / 100 - FINE_SLACK))
 
 
-def _features(docs: DataFrame, words: int, id_type: str) -> DataFrame:
+def _features(docs: DataFrame, words: int, percent: int, id_type: str) -> DataFrame:
+    bands, per_band = banding(percent)
+
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"], batch["text"]):
                 shingles = shingle_set(text, words)
-                lowest = signature(shingles)
-                rows.append((key, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), band_keys(lowest),
-                             odd_sketch(lowest)))
+                lowest = signature(shingles, FACTORS[:bands * per_band])
+                rows.append((key, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
+                             band_keys(lowest, per_band), odd_sketch(lowest)))
             yield pd.DataFrame(rows, columns=["id", "n_shingles", "set_key", "bands", "sketch"])
 
     return docs.mapInPandas(features, f"id {id_type}, n_shingles long, set_key binary, bands array<long>, "
@@ -136,7 +152,8 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int
     likely = checkpointed(
         pairs.join(sketches.toDF("a", "sketch_a", "size_a"), "a").join(sketches.toDF("b", "sketch_b", "size_b"), "b")
         .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-        .where(sketch_similarity(bits("sketch_a"), bits("sketch_b")) >= percent / 100 - SLACK)
+        .where(sketch_similarity(bits("sketch_a"), bits("sketch_b"), math.prod(banding(percent)))
+               >= percent / 100 - SLACK)
         .select("a", "b"))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,13 +181,13 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    features = checkpointed(_features(texts, words, id_type))
+    features = checkpointed(_features(texts, words, percent, id_type))
     stands = checkpointed(features.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("class_id")))
     classes = features.join(stands.select(F.col("class_id").alias("id")), "id", "left_semi")
 
     components = link_buckets(
         classes.select("id", "bands"), lambda pairs: _confirmed(pairs, classes, texts, words, percent, id_type),
-        lambda ids: _traits(texts.join(ids, "id", "left_semi"), words, id_type), partial(_possible, percent))
+        lambda ids: _traits(texts.join(ids, "id", "left_semi"), words, percent, id_type), partial(_possible, percent))
     components = components.toDF("class_id", "component_id")
     found = stands.join(components, "class_id", "left").select(
         "set_key", F.coalesce("component_id", "class_id").alias("component_id"))

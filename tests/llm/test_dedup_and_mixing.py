@@ -54,6 +54,12 @@ def test_near_duplicates(docs, texts):
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_pairs_at_the_threshold_share_a_band(percent):
+    bands, rows = near_dedup.banding(percent)
+    assert (1 - (percent / 100) ** rows) ** bands <= 2e-6
+
+
 def test_repeated_passages(docs, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i:i + repeats.SPAN] for d in data for i in range(len(d) - repeats.SPAN + 1))
