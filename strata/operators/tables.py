@@ -1,24 +1,30 @@
 """Catalog tables stored as Parquet: definitions and every write mode the jobs use.
 
 Plain Parquet tables cannot ``MERGE``, ``DELETE`` or overwrite a table they
-read from, so row-level changes are computed, staged in scratch space and then
-written back.  Only the partitions that change are rewritten: partition values
-are collected (one row per partition, bounded by the partition count) and used
-as static filters so Catalyst prunes the scan.
+read from.  So the new content of whatever changes is first stored complete in a
+table of its own, beside the target, and then written into the target.  A job
+that fails before the first step is done leaves the target as it was.  One that
+stops later is finished from the stored content by the next change to the table,
+or by :func:`ensure_table`.  Only the partitions that change are rewritten: their
+keys are collected (one row per partition, bounded by the partition count) and
+used as static filters so Catalyst prunes the scan.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.local import rows_frame
+
 HIDDEN_PROPERTY = "strata.hidden_columns"
+CLUSTER_PROPERTY = "strata.cluster_by"
 REQUIRE_FILTER_PROPERTY = "require_partition_filter"
 
 
@@ -58,6 +64,9 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"`{c}` {t}" for c, t in self.columns)
 
+    def schema(self) -> T.StructType:
+        return T.StructType.fromDDL(self.ddl())
+
     def with_name(self, name: str) -> "TableSpec":
         return TableSpec(name, self.columns, self.partition_by, self.cluster_by, self.comment,
                          dict(self.properties), self.hidden)
@@ -91,7 +100,10 @@ def table_exists(spark: SparkSession, table: str) -> bool:
 
 
 def ensure_table(spark: SparkSession, table: str, spec: TableSpec) -> str:
-    """``CREATE TABLE IF NOT EXISTS``: an existing table keeps its rows and definition."""
+    """``CREATE TABLE IF NOT EXISTS``: an existing table keeps its rows and definition.
+
+    A change that an earlier job left half done is finished.
+    """
     parts = [f"CREATE TABLE IF NOT EXISTS {table} ({spec.ddl()}) USING parquet"]
     if spec.partition_by:
         parts.append("PARTITIONED BY (" + ", ".join(f"`{c}`" for c in spec.partition_by) + ")")
@@ -101,10 +113,11 @@ def ensure_table(spark: SparkSession, table: str, spec: TableSpec) -> str:
     if spec.hidden:
         props[HIDDEN_PROPERTY] = ",".join(spec.hidden)
     if spec.cluster_by:
-        props["strata.cluster_by"] = ",".join(spec.cluster_by)
+        props[CLUSTER_PROPERTY] = ",".join(spec.cluster_by)
     if props:
         parts.append("TBLPROPERTIES (" + ", ".join(f"{_lit_sql(k)} = {_lit_sql(str(v))}" for k, v in props.items()) + ")")
     spark.sql(" ".join(parts))
+    finish_changes(spark, table)
     return table
 
 
@@ -204,10 +217,13 @@ def truncate(spark: SparkSession, table: str) -> None:
     spark.sql(f"TRUNCATE TABLE {table}")
 
 
-def reload(df: DataFrame, table: str, spec: TableSpec | None = None) -> None:
-    """Empty a table, keep its definition, refill it (truncate and insert)."""
-    truncate(df.sparkSession, table)
-    insert(df, table, spec)
+def reload(df: DataFrame, table: str) -> None:
+    """Empty a table, keep its definition, refill it: all of ``df`` or, if that fails, the old rows."""
+    spark = df.sparkSession
+    finish_changes(spark, table)
+    parts = partition_columns(spark, table)
+    old = [tuple(r) for r in spark.table(table).select(*parts).distinct().collect()] if parts else []
+    rewrite_partitions(df, table, old)
 
 
 def create_like(df: DataFrame, table: str) -> str:
@@ -220,14 +236,48 @@ def create_like(df: DataFrame, table: str) -> str:
 
 
 def replace_table(df: DataFrame, table: str, spec: TableSpec) -> None:
-    """Full refresh: replace the definition and all rows (drop, create, insert).
+    """Full refresh: replace the definition and all rows.
 
-    ``df`` must not read from ``table``; stage it first.
+    ``df`` may read from ``table``.  If it can't be computed, the old table stays.
     """
     spark = df.sparkSession
+    stored = _store_changes(df, table, spec.schema(), [], {REPLACES_PROPERTY: "prepared"})
+    set_properties(spark, stored, {REPLACES_PROPERTY: "begun"})
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     ensure_table(spark, table, spec)
-    insert(df, table, spec)
+
+
+def register_stored(spark: SparkSession, db: str, location: str, specs: list[TableSpec]) -> list[str]:
+    """Register tables whose files lie below ``location`` in a catalog that doesn't know them.
+
+    Tables get their definition from ``specs`` and all partitions that are stored; no row is
+    read or written.  They are managed tables, as before.  A spec without columns takes them
+    from the files.  Tables that are registered, or have no files, are passed over.
+    Returns the names of the tables registered.
+    """
+    location = location.rstrip("/")
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = lambda p: jvm.org.apache.hadoop.fs.Path(p)
+    fs = path(location).getFileSystem(conf)
+    found = [s for s in specs if fs.exists(path(f"{location}/{s.name}")) and not table_exists(spark, f"{db}.{s.name}")]
+    # A managed table can't be created over files, but it can be moved to them.
+    aside = f"{location}/_registering_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
+    spark.sql(f"ALTER DATABASE `{db}` SET LOCATION '{aside}'")
+    try:
+        for spec in found:
+            table, stored = f"`{db}`.`{spec.name}`", f"{location}/{spec.name}"
+            if not spec.columns:
+                fields = spark.read.parquet(stored).schema
+                spec = replace(spec, columns=tuple((f.name, f.dataType.simpleString()) for f in fields))
+            ensure_table(spark, table, spec)
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{stored}'")
+            if spec.partition_by:
+                spark.sql(f"MSCK REPAIR TABLE {table}")
+    finally:
+        spark.sql(f"ALTER DATABASE `{db}` SET LOCATION '{location}'")
+        fs.delete(path(aside), True)
+    return [s.name for s in found]
 
 
 def read_table(spark: SparkSession, table: str, partition_filter: Column | str | dict | None = None,
@@ -252,10 +302,9 @@ def read_table(spark: SparkSession, table: str, partition_filter: Column | str |
         df = df.where(partition_filter)
     if props.get(REQUIRE_FILTER_PROPERTY, "false").lower() == "true":
         parts = partition_columns(spark, table)
-        whole = spark.table(table)
         # Spark folds a filter that nothing can pass, so the plan alone doesn't tell.
-        if partition_filter is None or _reads_only(whole.drop(*parts), partition_filter) or not (
-                _reads_only(whole.select(*parts), partition_filter) or _prunes(df, parts)):
+        read = columns_read(spark.table(table), partition_filter) if partition_filter is not None else set()
+        if not read & set(parts) or not (read <= set(parts) or _prunes(df, parts)):
             raise PartitionFilterRequired(
                 f"{table} requires a filter on partition column(s) {', '.join(parts)}")
     hidden = [c for c in props.get(HIDDEN_PROPERTY, "").split(",") if c]
@@ -270,19 +319,25 @@ def _prunes(df: DataFrame, parts: list[str]) -> bool:
     return any(p in found for found in re.findall(r"PartitionFilters: \[([^\]]*)\]", plan) for p in parts)
 
 
+def cluster_columns(spark: SparkSession, table: str) -> list[str]:
+    """The columns that the table's definition keeps its rows sorted by."""
+    return [c for c in properties(spark, table).get(CLUSTER_PROPERTY, "").split(",") if c]
+
+
 def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Dynamic partition overwrite: replace exactly the partitions present in ``df``.
 
     ``df`` must hold the table's columns; they are selected in table order.  Rows are
-    dealt out in ranges of partition and data columns, so a large partition is written
-    by several tasks and a task writes few partitions.
+    dealt out in ranges of the partition columns and the table's clustering columns (of
+    all columns, if it has none), so a large partition is written by several tasks, a
+    task writes few partitions, and rows with near keys stay in the same files.
     """
     spark = df.sparkSession
     cols = table_columns(spark, table)
     parts = partition_columns(spark, table)
-    if parts:
-        keys = parts + [c for c in cols if c not in parts and isinstance(df.schema[c].dataType, T.AtomicType)]
-        df = df.repartitionByRange(write_parallelism(spark), *keys).sortWithinPartitions(*keys)
+    order = cluster_columns(spark, table) or [c for c in cols if isinstance(df.schema[c].dataType, T.AtomicType)]
+    keys = parts + [c for c in order if c not in parts]
+    df = df.repartitionByRange(write_parallelism(spark), *keys).sortWithinPartitions(*keys)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
@@ -297,65 +352,145 @@ def partition_values(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
-def rewrite_partitions(stage_fn, new_rows: DataFrame, table: str, part_col: str, affected: list) -> None:
-    """Replace the ``affected`` partitions of ``table`` with ``new_rows``.
+# --------------------------------------------------------------------------- changes that survive a stop
+CHANGES_PREFIX = "_changes_"
+REPLACES_PROPERTY = "strata.replaces_table"
+LIVE = "_live"  # false in rows that only name a partition of which the old content goes
+
+
+def _split_name(table: str) -> tuple[str, str]:
+    """(database with a dot, or nothing; table)."""
+    db, dot, name = table.replace("`", "").rpartition(".")
+    return (f"`{db}`." if dot else ""), name
+
+
+def _store_changes(rows: DataFrame, table: str, schema: T.StructType, affected: list[tuple],
+                   props: dict | None = None) -> str:
+    """Store new content for ``table`` beside it.  The stored table appears only once it is complete."""
+    spark = rows.sparkSession
+    db, name = _split_name(table)
+    stored = f"{db}`{CHANGES_PREFIX}{uuid.uuid4().hex[:10]}_{name}`"
+    content = rows.select(*schema.names).to(schema).withColumn(LIVE, F.lit(True))
+    if affected:
+        parts = [schema[c] for c in partition_columns(spark, table)]
+        marks = rows_frame(spark, affected, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in parts))
+        content = content.unionByName(marks.withColumn(LIVE, F.lit(False)), allowMissingColumns=True)
+    view = _view(content)
+    listed = ", ".join(f"{_lit_sql(k)} = {_lit_sql(v)}" for k, v in (props or {}).items())
+    try:
+        spark.sql(f"CREATE TABLE {stored} USING parquet {f'TBLPROPERTIES ({listed})' if listed else ''} "
+                  f"AS SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+    return stored
+
+
+def finish_changes(spark: SparkSession, table: str) -> None:
+    """Write stored changes into ``table`` and drop them.  Repeating a half-done write is harmless."""
+    db, name = _split_name(table)
+    found = spark.sql(f"SHOW TABLES {f'IN {db[:-1]}' if db else ''} LIKE '{CHANGES_PREFIX}*_{name.lower()}'").collect()
+    for stored in (f"{db}`{r['tableName']}`" for r in found
+                   if re.fullmatch(f"{CHANGES_PREFIX}[0-9a-f]{{10}}_{re.escape(name.lower())}", r["tableName"])):
+        # A replacement that was only prepared has left the old table as it was.
+        if properties(spark, stored).get(REPLACES_PROPERTY) != "prepared":
+            _apply_changes(spark, spark.table(stored), table)
+        spark.sql(f"DROP TABLE {stored}")
+
+
+def _apply_changes(spark: SparkSession, changes: DataFrame, table: str) -> None:
+    rows = changes.where(LIVE).drop(LIVE)
+    parts = partition_columns(spark, table)
+    if not parts:
+        order = cluster_columns(spark, table)
+        if order:
+            rows = rows.repartitionByRange(write_parallelism(spark), *order).sortWithinPartitions(*order)
+        insert(rows, table, overwrite=True)
+        return
+    # A partition with marks only gets no rows, so its old content has to be dropped.
+    kept = changes.groupBy(*parts).agg(F.max(LIVE).alias(LIVE)).collect()
+    if any(r[LIVE] for r in kept):
+        overwrite_partitions(rows, table)
+    drop_partitions(spark, table, [r.asDict() for r in kept if not r[LIVE]], parts)
 
-    ``new_rows`` holds the complete new content of those partitions.  It is
-    staged first (the table cannot be overwritten while it is read), written
-    with a dynamic partition overwrite, and every affected partition left
-    without rows is dropped, so no stale copy stays behind.
+
+def drop_partitions(spark: SparkSession, table: str, keys: list[dict], parts: list[str]) -> None:
+    """Drop the partitions with these keys, if they exist."""
+    for i in range(0, len(keys), 100):
+        clauses = ", ".join(partition_clause({c: k[c] for c in parts}) for k in keys[i:i + 100])
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {clauses}")
+
+
+def rewrite_partitions(new_rows: DataFrame, table: str, affected: list[tuple]) -> None:
+    """Replace the ``affected`` partitions (full keys) of ``table`` with ``new_rows``.
+
+    ``new_rows`` holds the complete new content of those partitions and may read from
+    the table.  An affected partition that gets no rows is dropped, so no stale copy
+    stays behind.  A table without partitions is replaced as a whole.
     """
     spark = new_rows.sparkSession
-    cols = table_columns(spark, table)
-    staged = stage_fn(new_rows.select(*cols))
-    present = set(partition_values(staged, part_col))
-    if present:
-        overwrite_partitions(staged, table)
-    for value in affected:
-        if value not in present:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition_clause({part_col: value})}")
+    _store_changes(new_rows, table, spark.table(table).schema, affected)
+    finish_changes(spark, table)
 
 
-def delete_where(stage_fn, table: str, predicate: Column | str) -> None:
+def columns_read(df: DataFrame, predicate: Column | str) -> set[str]:
+    """Names of the columns of ``df`` that a filter reads."""
+    found = df.where(predicate)._jdf.queryExecution().analyzed().condition().references().toSeq()
+    read = {found.apply(i).name().lower() for i in range(found.size())}
+    return {c for c in df.columns if c.lower() in read}
+
+
+def delete_where(spark: SparkSession, table: str, predicate: Column | str) -> None:
     """Delete rows where ``predicate`` is true; rows where it is false or NULL stay.
 
     A predicate on partition columns only drops whole partitions.  Otherwise
     only the partitions holding a matching row are rewritten.
     """
-    spark = SparkSession.getActiveSession()
-    pred = F.expr(predicate) if isinstance(predicate, str) else predicate
+    finish_changes(spark, table)
+    hit = F.coalesce(F.expr(predicate) if isinstance(predicate, str) else predicate, F.lit(False))
     parts = partition_columns(spark, table)
     df = spark.table(table)
-    keep = ~F.coalesce(pred, F.lit(False))
+    if parts and columns_read(df, hit) <= set(parts):
+        drop_partitions(spark, table, [r.asDict() for r in df.where(hit).select(*parts).distinct().collect()], parts)
+    else:
+        _delete(df, table, parts, lambda rows: rows.where(hit), lambda rows: rows.where(~hit))
+
+
+def delete_keys(spark: SparkSession, table: str, column: str, keys: DataFrame) -> None:
+    """Delete rows whose ``column`` is among ``keys``, a frame of one column; NULL is never among them."""
+    finish_changes(spark, table)
+    listed = keys.toDF("_key").distinct()
+    match = lambda how: lambda rows: rows.join(listed, F.col(column) == F.col("_key"), how)
+    _delete(spark.table(table), table, partition_columns(spark, table), match("left_semi"), match("left_anti"))
+
+
+def _delete(df: DataFrame, table: str, parts: list[str], matching: Callable[[DataFrame], DataFrame],
+            others: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep only the ``others`` in every partition that has ``matching`` rows."""
     if not parts:
-        staged = stage_fn(df.where(keep))
-        insert(staged, table, overwrite=True)
-        return
-    part_col = parts[0]
-    affected = partition_values(df.where(F.coalesce(pred, F.lit(False))), part_col)
-    if len(parts) == 1 and _reads_only(df.select(*parts), pred):
-        for v in affected:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition_clause({part_col: v})}")
-        return
-    if not affected:
+        if matching(df).limit(1).count():
+            rewrite_partitions(others(df), table, [])
         return
-    in_affected = F.col(part_col).isin([v for v in affected if v is not None])
-    if None in affected:
-        in_affected = F.col(part_col).isNull() | F.coalesce(in_affected, F.lit(False))
-    rewrite_partitions(stage_fn, df.where(in_affected).where(keep), table, part_col, affected)
+    affected = matching(df).select(*parts).distinct().collect()
+    if affected:
+        rewrite_partitions(others(_in_partitions(df, parts, affected)), table, [tuple(r) for r in affected])
 
 
-def _reads_only(columns: DataFrame, predicate: Column) -> bool:
-    """Whether Spark can resolve ``predicate`` from these columns alone."""
-    fields = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in columns.schema)
-    try:
-        columns.sparkSession.sql(f"SELECT {fields}").where(predicate).schema
-    except AnalysisException:
-        return False
-    return True
+def _in_partitions(df: DataFrame, parts: list[str], keys: list) -> DataFrame:
+    """Rows of the partitions with these keys; the first column prunes the scan."""
+    values = {k[0] for k in keys}
+    first = F.col(parts[0]).isin([v for v in values if v is not None])
+    df = df.where(first | F.col(parts[0]).isNull() if None in values else first)
+    if len(parts) == 1:
+        return df
+    ddl = ", ".join(f"`_k{i}` {df.schema[c].dataType.simpleString()}" for i, c in enumerate(parts))
+    wanted = rows_frame(df.sparkSession, [tuple(k) for k in keys], ddl)
+    same = F.lit(True)
+    for i, c in enumerate(parts):
+        same &= F.col(c).eqNullSafe(F.col(f"_k{i}"))
+    return df.join(wanted, same, "left_semi")
 
 
-def upsert(stage_fn, table: str, source: DataFrame, key: str, part_col: str,
+def upsert(table: str, source: DataFrame, key: str, part_col: str,
            update_cols: list[str], check_conflicts: bool = True, source_partitions: list | None = None) -> dict:
     """``MERGE`` on one key: update matched rows, insert the rest, keep untouched rows.
 
@@ -368,11 +503,12 @@ def upsert(stage_fn, table: str, source: DataFrame, key: str, part_col: str,
     target's key column, and AQE broadcasts them when they are small.
     """
     spark = source.sparkSession
+    finish_changes(spark, table)
     target = spark.table(table)
     cols = table_columns(spark, table)
     s_keys = source.where(F.col(key).isNotNull()).select(key).distinct()
     # Target rows hit by the batch.  They are read only before the target is
-    # overwritten (the new rows are staged first), so a cache is safe here.
+    # overwritten (the new rows are stored first), so a cache is safe here.
     matched = target.select(key, part_col).join(s_keys, key, "inner").cache()
     if check_conflicts:
         multi = (source.where(F.col(key).isNotNull()).groupBy(key).count().where("count >= 2")
@@ -391,7 +527,7 @@ def upsert(stage_fn, table: str, source: DataFrame, key: str, part_col: str,
     inserts = source.join(matched.select(key).distinct(), key, "left_anti").select(*cols)
     new_rows = updated.unionByName(inserts)
     try:
-        rewrite_partitions(stage_fn, new_rows, table, part_col, sorted(affected))
+        rewrite_partitions(new_rows, table, [(p,) for p in sorted(affected)])
     finally:
         matched.unpersist()
     return {"affected_partitions": len(affected)}

@@ -85,10 +85,9 @@ def shape_consumers(run: Run, consumers: DataFrame) -> DataFrame:
 
 def consumer_full_refresh(run: Run, consumers: DataFrame) -> DataFrame:
     """Rebuild ``consumer_full_load`` entirely from the raw customer master."""
-    staged = run.stage(shape_consumers(run, consumers), "consumer_full_load")
     table = run.curated(CONSUMER_FULL_SPEC.name)
-    replace_table(staged, table, CONSUMER_FULL_SPEC)
-    run.log_write(CONSUMER_FULL_SPEC.name, "curated", staged.count(), "overwrite")
+    replace_table(shape_consumers(run, consumers), table, CONSUMER_FULL_SPEC)
+    run.log_write(CONSUMER_FULL_SPEC.name, "curated", run.spark.table(table).count(), "overwrite")
     return run.spark.table(table)
 
 
@@ -196,9 +195,8 @@ def conform_sales(run: Run, raw: DataFrame) -> DataFrame:
     latest = dedup(sales, ["txnno"], [landed.desc_nulls_last(), F.desc("src_file"),
                                       *[F.asc_nulls_last(c) for c in values]])
     lines = raw.groupBy("txnno").agg(F.count("*").alias("lines"))
-    staged = run.stage(latest.join(lines, "txnno").select("txnno", *values, "lines"), "conformed_sales")
     table = run.curated(CONFORMED_SALES_SPEC.name)
-    replace_table(staged, table, CONFORMED_SALES_SPEC)
+    replace_table(latest.join(lines, "txnno"), table, CONFORMED_SALES_SPEC)
     return run.spark.table(table)
 
 
@@ -285,7 +283,7 @@ def mobile_year_shard_load(run: Run, raw: DataFrame, years: tuple[int, ...] = DE
     if not table_exists(run.spark, side):
         create_like(dropped.withColumn("loadts", run.load_ts_col()), side)
     elif rerun == "replace":
-        delete_where(lambda df: run.stage(df, "mobile_dropped"), side, F.to_date("loadts") == run.as_of_col())
+        delete_where(run.spark, side, F.to_date("loadts") == run.as_of_col())
     append(dropped.withColumn("loadts", run.load_ts_col()), side)
     run.last_mobile_counts = counts
     return flat_points(staged.where(F.col("table_suffix") != "dropped"))

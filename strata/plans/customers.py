@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.context import Run
 from strata.functions import file_date, full_name
-from strata.operators.tables import MergeConflict, TableSpec, ensure_table, replace_partition, rewrite_partitions, upsert
+from strata.operators.tables import TableSpec, ensure_table, reload, replace_partition, rewrite_partitions, upsert
 from strata.operators.transforms import partition_counts
 from strata.sources.extract import CUSTOMER_FIELDS, CUSTOMER_SCHEMA, MAX_BAD_LINES, read_extract_files
 from strata.sources.files import BadFileName, list_files, name_date, read_csv, require_name_date, source_file
@@ -84,31 +84,17 @@ def customer_snapshot_load(run: Run, paths: list[str], landing_root: str | None
     return partition_counts(run.spark.table(table), "datadt")
 
 
-def merge_conflicts(target: DataFrame, source: DataFrame, key: str = "custno") -> DataFrame:
-    """Source keys that would match one target row several times: key, rows, target_rows, identical."""
-    src = source.where(F.col(key).isNotNull())
-    multi = src.groupBy(key).agg(
-        F.count(F.lit(1)).alias("rows"),
-        (F.count_distinct(F.struct(*[F.col(c) for c in src.columns if c != key])) == 1).alias("_one"))
-    multi = multi.where("rows >= 2")
-    tgt = target.where(F.col(key).isNotNull()).join(multi.select(key), key, "inner").groupBy(key) \
-        .agg(F.count(F.lit(1)).alias("target_rows"))
-    return multi.join(tgt, key, "inner").select(key, F.col("rows").cast("bigint"),
-                                                F.col("target_rows").cast("bigint"),
-                                                F.col("_one").alias("identical"))
-
-
 def customer_current_merge(run: Run, paths: list[str], landing_root: str | None = None,
                            rows: DataFrame | None = None, datadt: dt.date | None = None) -> DataFrame:
     """Upsert one date's rows into ``cust_part_curated_merge`` on custno.
 
-    Raises :class:`MergeConflict` (nothing written) when a target row is
+    Raises :class:`~strata.operators.tables.MergeConflict` (nothing written) when a target row is
     matched by two or more source rows.  Returns the table afterwards.
     """
     if rows is None:
         datadt, rows = read_date_rows(run, paths, landing_root)
     table = ensure_table(run.spark, run.curated(CURRENT_SPEC.name), CURRENT_SPEC)
-    upsert(lambda df: run.stage(df, "merge_result"), table, rows, "custno", "datadt", UPDATE_COLUMNS)
+    upsert(table, rows, "custno", "datadt", UPDATE_COLUMNS)
     run.log_write(CURRENT_SPEC.name, "curated", rows.count(), "merge")
     for r in partition_counts(run.spark.table(table), "datadt").collect():  # one row per partition
         log.info("current state holds %d rows of %s", r["rows"], r["datadt"])
@@ -198,41 +184,73 @@ def customer_snapshot_replay(run: Run, files: list[str], landing_root: str | Non
     """
     shaped, report = stage_all_extracts(run, files, landing_root)
     table = ensure_table(run.spark, run.curated(HISTORY_SPEC.name), HISTORY_SPEC)
-    rewrite_partitions(lambda df: run.stage(df, "history_rows"), shaped, table, "datadt", report.applied)
+    rewrite_partitions(shaped.drop("_sent"), table, [(d,) for d in report.applied])
     for r in report.rejected:
         log.warning("rejected %s %s: %s", r[0], r[1], r[2])
     return run.spark.table(table), report
 
 
+def rows_per_date(rows: DataFrame) -> DataFrame:
+    """custno, datadt, rows: how often each customer was sent on a date; identical: always the same fields."""
+    return rows.where("custno IS NOT NULL").groupBy("custno", "datadt").agg(
+        F.count("*").alias("rows"), F.min("_sent").eqNullSafe(F.max("_sent")).alias("identical"))
+
+
+def conflict_free_dates(dates: list[dt.date], per_date: DataFrame) -> list[dt.date]:
+    """The dates that merge without a conflict when all are merged in order.
+
+    A date conflicts if a customer with several rows on it is already in the target,
+    that is, was sent on an earlier date that was merged.  Only pairs of such dates
+    reach the driver.
+    """
+    earlier = per_date.select("custno", F.col("datadt").alias("before"))
+    pairs = (per_date.where("rows > 1").join(earlier, "custno").where("before < datadt")
+             .select("datadt", "before").distinct().collect())
+    met: dict = {}
+    for r in pairs:
+        met.setdefault(r["datadt"], set()).add(r["before"])
+    merged: list[dt.date] = []
+    for d in sorted(dates):
+        if met.get(d, set()).isdisjoint(merged):
+            merged.append(d)
+    return merged
+
+
+def merged_state(rows: DataFrame, per_date: DataFrame) -> DataFrame:
+    """What merging all of ``rows``, date by date, leaves of them.
+
+    The first date of a customer inserts its rows, however many; each later date has
+    one row, which replaces them all.  Rows without a customer number are always added.
+    """
+    sent = per_date.groupBy("custno").agg(F.min("datadt").alias("_first"), F.max("datadt").alias("datadt"),
+                                          F.min_by("rows", "datadt").alias("_inserted"))
+    copies = F.when(F.col("_first") == F.col("datadt"), 1).otherwise(F.col("_inserted"))
+    last = rows.join(sent, ["custno", "datadt"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+    columns = [c for c, _ in _CUSTOMER_COLUMNS]
+    return last.select(columns).union(rows.where("custno IS NULL").select(columns))
+
+
 def customer_merge_replay(run: Run, files: list[str], landing_root: str | None = None) -> tuple[DataFrame, ReplayReport]:
     """Current state after merging every accepted date in ascending order from empty.
 
-    Each date depends on the state the previous dates left, so dates are
-    applied one after another; a date with a merge conflict changes nothing
-    and is reported with its conflicting keys.
+    The result of merging date after date is worked out in one pass, and the table is
+    written once.  A date with a merge conflict changes nothing and is reported with its
+    conflicting keys: rows sent, rows in the target, and whether the sent rows are equal.
     """
     shaped, report = stage_all_extracts(run, files, landing_root)
     table = ensure_table(run.spark, run.curated(CURRENT_SPEC.name), CURRENT_SPEC)
-    applied, conflicts = [], []
-    for d in report.applied:
-        rows = shaped.where(F.col("datadt") == F.lit(d))
-        try:
-            upsert(lambda df: run.stage(df, "merge_result"), table, rows, "custno", "datadt", UPDATE_COLUMNS,
-                   source_partitions=[d])
-        except MergeConflict:
-            found = merge_conflicts(run.spark.table(table), rows)
-            conflicts.append(run.stage(found.select(F.lit(d).alias("datadt"), "*"), "merge_conflicts"))
-            report.rejected.append((d, None, "several rows of the date match one current row"))
-            continue
-        applied.append(d)
-    report.applied = applied
+    per_date = run.stage(rows_per_date(shaped), "rows_per_date")
+    merged = conflict_free_dates(report.applied, per_date)
+    skipped = sorted(set(report.applied) - set(merged))
+    report.applied = merged
+    report.rejected += [(d, None, "several rows of the date match one current row") for d in skipped]
     for d, file_name, reason in report.rejected:
         log.warning("skipped %s %s: %s", d, file_name or "", reason)
-    if conflicts:
-        out = conflicts[0]
-        for c in conflicts[1:]:
-            out = out.unionByName(c)
-        report.conflicts = out
-    else:
-        report.conflicts = rows_frame(run.spark, [], "datadt date, custno bigint, rows bigint, target_rows bigint, identical boolean")
+    done = per_date.where(F.col("datadt").isin(merged))
+    reload(merged_state(shaped.where(F.col("datadt").isin(merged)), done), table)
+    held = done.select("custno", F.col("datadt").alias("_before"), F.col("rows").alias("_held"))
+    report.conflicts = (per_date.where("rows > 1").where(F.col("datadt").isin(skipped)).join(held, "custno")
+                        .where("_before < datadt").groupBy("datadt", "custno", "rows", "identical")
+                        .agg(F.min_by("_held", "_before").alias("target_rows"))
+                        .select("datadt", "custno", "rows", "target_rows", "identical"))
     return run.spark.table(table), report

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.asof import join_as_of
 from strata.operators.transforms import dedup
 
 VALUE_COLUMNS = ["name", "age", "profession"]
@@ -40,6 +41,14 @@ def scd2_intervals(history: DataFrame) -> DataFrame:
                          nxt.alias("valid_to"), nxt.isNull().alias("is_current"))
 
 
+def sales_with_customer(sales: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Each sale with the customer's details as they were on its day, NULL if none were known yet."""
+    # Of several versions that begin on one day only the last is ever valid.
+    lasting = intervals.where("valid_to IS NULL OR valid_to > valid_from")
+    return join_as_of(sales.select("txnno", "txndt", "custno", "amount"),
+                      lasting.select("custno", *VALUE_COLUMNS, "valid_from"), "custno", "txndt", "valid_from")
+
+
 def latest_per_customer(history: DataFrame) -> DataFrame:
     """Each non-NULL custno's row with the greatest datadt (ties: first by value order)."""
     rows = history.where(F.col("custno").isNotNull())

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from strata.context import SAMPLE_LOAD_TS, Run
 from strata.operators.tables import create_like, delete_where, insert, read_shards, read_table, set_properties
-from strata.operators.transforms import combine, preview
-from strata.plans import analytics, checks, curation, warehouse
+from strata.operators.transforms import combine, front, preview
+from strata.plans import analytics, baskets, checks, curation, forecast, reports, warehouse
 from strata.plans.curation import DEFAULT_YEARS, MOBILE_PREFIX
 from strata.sources import extract
 from strata.operators.local import rows_frame
@@ -114,6 +114,14 @@ def impute_product_categories(spark: SparkSession, source_dir: str) -> DataFrame
     return out
 
 
+def product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.basket_pairs(baskets.baskets(table(spark, source_dir, "online_orders")))
+
+
+def suggest_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.recommend(_run(spark), table(spark, source_dir, "online_orders"))[0]
+
+
 # --------------------------------------------------------------------------- store sales
 def _pos(spark, source_dir, load_ts=SAMPLE_LOAD_TS):
     run = _run(spark, load_ts)
@@ -139,7 +147,7 @@ def delete_pos_rows(spark: SparkSession, source_dir: str,
                     predicate: str = f"custno = {WALK_IN_CUSTOMER} OR amount < 0") -> DataFrame:
     run, _ = _pos(spark, source_dir)
     name = run.curated(curation.POS_CLUSTER_SPEC.name)
-    delete_where(lambda df: run.stage(df, "delete_survivors"), name, predicate)
+    delete_where(spark, name, predicate)
     return spark.table(name)
 
 
@@ -147,6 +155,19 @@ def conformed_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return curation.conform_sales(_run(spark), table(spark, source_dir, "pos_txn"))
 
 
+def report_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_report(conformed_sales(spark, source_dir))
+
+
+def summarise_channels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.channel_summary(table(spark, source_dir, "consumer_raw"), conformed_sales(spark, source_dir),
+                                   table(spark, source_dir, "online_orders"))
+
+
+def forecast_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_sales(_run(spark), conformed_sales(spark, source_dir))[0]
+
+
 def repeated_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.pos_repeated_transactions(table(spark, source_dir, "pos_txn"))
 
@@ -192,7 +213,7 @@ def mobile_ingest_day(spark: SparkSession, source_dir: str, day: dt.date = dt.da
     frames = []
     for y in DEFAULT_YEARS:
         t = read_table(spark, curation.shard_table(run, y), {"ingest_date": [day]}, include_hidden=True)
-        frames.append(t.drop("ingest_date").select(F.lit(str(y)).alias("table_suffix"), "*"))
+        frames.append(front(t, [F.lit(str(y)).alias("table_suffix")], ["ingest_date"]))
     return curation.flat_points(combine(frames))
 
 
@@ -205,6 +226,10 @@ def mobile_union_distinct(spark: SparkSession, source_dir: str, suffixes=None) -
     return mobile_union_all(spark, source_dir, suffixes).drop("table_suffix").distinct()
 
 
+def map_mobile_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.activity_map(mobile_union_all(spark, source_dir))
+
+
 # --------------------------------------------------------------------------- daily run
 def daily_curation(spark: SparkSession, source_dir: str, load_ts=SAMPLE_LOAD_TS) -> DataFrame:
     run = _run(spark, load_ts)

@@ -8,9 +8,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from strata.operators.tables import (PartitionFilterRequired, TableSpec, append, append_by_position, drop_tables,
-                                     ensure_table, read_table, set_properties, table_exists)
-from strata.plans import curation, customers, jobs
+from strata.context import Run
+from strata.operators.tables import (MergeConflict, PartitionFilterRequired, TableSpec, append, append_by_position,
+                                     drop_tables, ensure_table, partition_columns, read_table, set_properties,
+                                     table_exists, upsert)
+from strata.operators.transforms import combine
+from strata.plans import curation, customers, jobs, warehouse
 from strata.sources.extract import repeated_customers
 
 D1, D2 = dt.date(2023, 9, 9), dt.date(2023, 9, 10)
@@ -77,7 +80,63 @@ def test_sameness_of_repeated_customers_is_that_of_their_fields(spark, run):
     sent = spark.createDataFrame([(1, "Ann", None, 30, None), (1, "Bob", None, 30, None)],
                                  "custno bigint, firstname string, lastname string, age bigint, profession string")
     rows = customers.shape_customers(sent.withColumn("_sent", F.struct(*sent.columns)), D2, ("_sent",))
-    assert not customers.merge_conflicts(rows.limit(1), rows).first()["identical"]
+    assert not customers.rows_per_date(rows).first()["identical"]
+
+
+def test_merged_state_equals_merging_date_by_date(spark, run):
+    # Made-up extracts: repeats within a date before and after a customer is known, and rows without a number.
+    day = lambda d: dt.date(2023, 9, d)
+    sent = {day(1): [(1, "a", 30), (2, "b", 40), (2, "b", 41), (None, "n", 1)],
+            day(2): [(1, "a2", 31), (1, "a3", 32), (3, "c", 20)],
+            day(3): [(2, "b3", 42), (3, "c", 21), (4, "d", None), (4, None, 5), (None, "n", 1)],
+            day(4): [(3, "x", 1), (3, "x", 1)], day(5): [(4, "d5", 6)]}
+    frames = {d: spark.createDataFrame([(*r, "p", d) for r in rows], customers.CURRENT_SPEC.ddl().replace("`", ""))
+              for d, rows in sent.items()}
+    table = ensure_table(spark, run.curated(customers.CURRENT_SPEC.name), customers.CURRENT_SPEC)
+    merged = []
+    for d, rows in frames.items():
+        try:
+            upsert(table, rows, "custno", "datadt", customers.UPDATE_COLUMNS)
+            merged.append(d)
+        except MergeConflict:
+            pass
+    every = combine(list(frames.values())).withColumn("_sent", F.struct("name", "age"))
+    per_date = customers.rows_per_date(every).cache()
+    assert customers.conflict_free_dates(list(sent), per_date) == merged
+    at_once = customers.merged_state(every.where(F.col("datadt").isin(merged)),
+                                     per_date.where(F.col("datadt").isin(merged)))
+    key = lambda r: tuple(map(str, r))
+    assert sorted(at_once.collect(), key=key) == sorted(spark.table(table).collect(), key=key)
     lines = spark.createDataFrame([("c_20230909", 2, '7,"Ann",Lee,30,cook'), ("c_20230909", 3, "7,Ann,Lee,30,cook")],
                                   "file_name string, line_no bigint, line string")
     assert repeated_customers(lines).first()["identical"]
+
+
+def test_reopened_tables_are_as_before(spark, run, odd):
+    sources = [spark.read.parquet(f"{odd}/{t}.parquet").limit(300)
+               for t in ("consumer_raw", "online_orders", "pos_txn", "mobile_txn")]
+    written = {r.table_name: r.rows_written for r in curation.curation_daily_run(run, *sources).collect()}
+    again = Run.isolated(spark, dt.datetime(2023, 9, 11, 8, tzinfo=dt.timezone.utc))
+    spark.sql(f"CREATE DATABASE `{again.curated_db}` LOCATION '{run.db_location(run.curated_db)}'")
+    assert {r.table_name: r.rows for r in warehouse.reopen_curated_layer(again).collect()} == written
+    for t in warehouse.curated_tables():
+        assert spark.table(again.curated(t)).schema == spark.table(run.curated(t)).schema
+        assert partition_columns(spark, again.curated(t)) == partition_columns(spark, run.curated(t))
+    curation.curation_daily_run(again, *sources)
+    held = {r.table_name: r.rows for r in warehouse.reopen_curated_layer(again).collect()}
+    sales = curation.POS_CLUSTER_SPEC.name
+    assert held[sales] == 2 * written[sales] and held["consumer_full_load"] == written["consumer_full_load"]
+
+
+def test_erased_customers_are_in_no_table(spark, run):
+    rows = spark.createDataFrame([(7, "a", D1), (7, "a", D1), (8, "b", D1), (None, "c", D2), (17, "d", D2)],
+                                 "custno bigint, name string, d date")
+    for i, (table, column) in enumerate(warehouse.customer_tables(run).values()):
+        spec = TableSpec("any", ((column, "bigint"), ("name", "string"), ("d", "date")), ("d",) if i % 2 else ())
+        append(rows.withColumnRenamed("custno", column), ensure_table(spark, table, spec))
+    listed = spark.createDataFrame([(7,), (17,), (7,), (None,), (99,)], "custno bigint")
+    for before in (5, 2):
+        got = warehouse.erase_customers(run, listed).collect()
+        assert {(r.rows_before, r.rows_after, r.listed_left) for r in got} == {(before, 2, 0)} and len(got) == 9
+    for table, _ in warehouse.customer_tables(run).values():
+        assert sorted(r.name for r in spark.table(table).collect()) == ["b", "c"]
