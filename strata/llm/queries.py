@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, credentials, exact_dedup, language, lines, mixing, near_dedup, personal, quality, repeats
+from strata.llm import bpe, credentials, exact_dedup, language, lines, mixing, near_dedup, personal, quality, ranked_search, repeats
 from strata.llm.common import checkpointed, documents
 
 
@@ -106,3 +106,10 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     n_removed = F.aggregate("removed", F.lit(0), lambda n, s: n + s["end"] - s["start"])
     return rest.select("doc_id", "n_bytes", n_removed.cast("long").alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rank_for_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    items = spark.read.parquet(f"{source_dir.rstrip('/')}/benchmark.parquet")
+    return ranked_search.rank_documents(documents(spark, source_dir), items).select(
+        F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
