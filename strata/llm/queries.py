@@ -11,7 +11,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, credentials, exact_dedup, language, lines, mixing, near_dedup, personal, quality, ranked_search, repeats
+from strata.llm import (bpe, credentials, exact_dedup, language, lines, mixing, near_dedup, neighbours, personal, quality,
+                        ranked_search, repeats)
 from strata.llm.common import checkpointed, documents
 
 
@@ -113,3 +114,10 @@ def rank_for_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
     items = spark.read.parquet(f"{source_dir.rstrip('/')}/benchmark.parquet")
     return ranked_search.rank_documents(documents(spark, source_dir), items).select(
         F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def find_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one, by inner product."""
+    vectors = spark.read.parquet(f"{source_dir.rstrip('/')}/embeddings.parquet")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0).select(
+        F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
