@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import checkpointed
+from strata.llm.common import checkpointed, mark_likely
 from strata.llm.graph import BAND_BITS, link_buckets
 
 ROWS = 6       # samples of a band, or fewer for low thresholds
@@ -98,6 +98,11 @@ def sketch_similarity(a: list[Column], b: list[Column], samples: int) -> Column:
     return 1 + size / (4 * samples) * F.log(1 - share)
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with these ids (one column, id); few others are shuffled to find them."""
+    return mark_likely(docs, "id", ids).where("_likely").drop("_likely").join(ids, "id", "left_semi")
+
+
 def _traits(docs: DataFrame, words: int, percent: int, id_type: str) -> DataFrame:
     """(id, traits): each document's set size, band keys and finer sketch, as fields of their own."""
     bands, per_band = banding(percent)
@@ -163,8 +168,8 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int
                 yield pd.DataFrame({"id": part["id"], "shingles": [
                     shingle_set(t, words).view(np.int64) for t in part["text"]]})
 
-    needed = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
-    full = docs.join(needed, "id", "left_semi").mapInPandas(sets, f"id {id_type}, shingles array<long>")
+    needed = checkpointed(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct())
+    full = _texts_of(docs, needed).mapInPandas(sets, f"id {id_type}, shingles array<long>")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
     return checkpointed(likely.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
@@ -187,7 +192,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
 
     components = link_buckets(
         classes.select("id", "bands"), lambda pairs: _confirmed(pairs, classes, texts, words, percent, id_type),
-        lambda ids: _traits(texts.join(ids, "id", "left_semi"), words, percent, id_type), partial(_possible, percent))
+        lambda ids: _traits(_texts_of(texts, checkpointed(ids)), words, percent, id_type), partial(_possible, percent))
     components = components.toDF("class_id", "component_id")
     found = stands.join(components, "class_id", "left").select(
         "set_key", F.coalesce("component_id", "class_id").alias("component_id"))
