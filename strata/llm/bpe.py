@@ -280,6 +280,34 @@ def encode_texts(docs: DataFrame, rank_path: str | None = None, id_col: str = "d
             .mapInPandas(encode, f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col))
 
 
+def _decoded(ids: list[np.ndarray], decoder: Decoder) -> dict[str, list]:
+    """Columns of token ids, the bytes that they decode to, and each token's byte offset."""
+    decoded = [decoder.decode(i) for i in ids]
+    return {"ids": ids, "bytes": [d[0] for d in decoded], "offsets": [d[1].astype(np.int32) for d in decoded]}
+
+
+def tokenise(docs: DataFrame, rank_path: str | None = None, id_col: str = "doc_id",
+             text_col: str = "text") -> DataFrame:
+    """What :func:`decode_ids` makes of :func:`encode_texts`, in one pass.
+
+    Each text is encoded and its ids are decoded again in the same Python worker, so a
+    task needs only one, and the ids don't travel between two.
+    """
+    path = _rank_path(rank_path)
+
+    def both(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = _encoder(path), _decoder(path)
+        for batch in batches:
+            texts = [t or "" for t in batch["text"]]
+            for a, b in _portions(texts):
+                yield pd.DataFrame({"id": batch["id"].iloc[a:b], **_decoded(encoder.encode(texts[a:b]), decoder)})
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return (docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+            .mapInPandas(both, f"id {id_type}, ids array<int>, bytes binary, offsets array<int>")
+            .withColumnRenamed("id", id_col))
+
+
 def decode_ids(tokens: DataFrame, rank_path: str | None = None, id_col: str = "doc_id",
                ids_col: str = "ids") -> DataFrame:
     """One row per document: its id, ``ids``, their ``bytes`` and each token's byte offset."""
@@ -291,9 +319,7 @@ def decode_ids(tokens: DataFrame, rank_path: str | None = None, id_col: str = "d
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
                 ids = [np.zeros(0, np.int32) if i is None else i for i in part["ids"]]
-                decoded = [decoder.decode(i) for i in ids]
-                yield pd.DataFrame({"id": part["id"], "ids": ids, "bytes": [d[0] for d in decoded],
-                                    "offsets": [d[1].astype(np.int32) for d in decoded]})
+                yield pd.DataFrame({"id": part["id"], **_decoded(ids, decoder)})
 
     id_type = tokens.schema[id_col].dataType.simpleString()
     return (tokens.select(tokens[id_col].alias("id"), tokens[ids_col].alias("ids"))

@@ -113,3 +113,11 @@ def test_empty_tables(spark, odd_rows):
     for result in (credentials.scan_secrets(none), personal.find_personal_data(none), bpe.encode_texts(none),
                    language.identify(none, language.train(none)), quality.score_quality(none)):
         assert result.count() == 0
+
+
+def test_one_pass_gives_the_same_tokens_as_two(spark):
+    docs = spark.createDataFrame([(1, "Ünïcode words, it's 12  spaces\n"), (2, None), (3, ""), (4, "ab " * 400_000)],
+                                 "doc_id bigint, text string")
+    one = bpe.tokenise(docs).collect()
+    assert one == bpe.decode_ids(bpe.encode_texts(docs)).collect()
+    assert bytes(one[3].bytes).decode() == "ab " * 400_000 and one[1].ids == []
