@@ -51,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of each text, with the bytes they decode to and each token's offset in them."""
-    return bpe.decode_ids(bpe.encode_texts(docs))
+    return bpe.tokenise(docs)
 
 
 STAGES = [
