@@ -17,7 +17,9 @@ def test_stages_hand_on_documents_and_end_in_tokens(spark, odd):
         left.append(docs.count())
     assert left[0] > left[1] >= left[2] >= left[3] > 0
     tokens = corpus_pipeline.encode_tokens(spark, docs, odd)
-    assert tokens.join(docs, "doc_id").where("CAST(bytes AS STRING) <> text").count() == 0
+    # The mix may hold several pieces of a document, so texts are compared with their repeats.
+    decoded = tokens.selectExpr("doc_id", "CAST(bytes AS STRING) AS text")
+    assert decoded.exceptAll(docs.select("doc_id", "text")).count() == 0
     assert tokens.count() == docs.count()
 
 
