@@ -1,16 +1,19 @@
 """Mix sources to target weights in fixed-length blocks of words.
 
 Each source's documents are laid end to end and cut into blocks of equal length.
-The mix is a row of slots, filled shard by shard: a multinomial draw says how many
-slots of a shard each source gets.  A source's slots, counted through all shards,
-are mapped to its blocks by a pseudorandom permutation of the block numbers, a new
-one for each pass, so that no block comes up again before all others have.
+The mix is a row of slots in shards of equal size.  The sources' slots are shuffled
+like a deck of cards and dealt out to the shards, so that a shard's source counts are
+a multinomial draw, given how many slots each source gets in all.  A source's slots,
+counted through all shards, are mapped to its blocks by a pseudorandom permutation of
+the block numbers, a new one for each pass, so that no block comes up again before all
+others have.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +22,10 @@ from strata.llm.common import WORD, checkpointed
 
 MAX_PASSES = 3
 ROUNDS = 24
+RUN_SLOTS = 1 << 12      # slots made from one row
+TASK_SLOTS = 1 << 20     # slots that one task handles, at most about
+STRETCH_SLOTS = 1 << 8   # neighbouring slots of a shard that stay together when it is written
+CHUNK_SHARDS = 1 << 10   # shards that are counted through in one window
 # A word with the white space after it; the first also has what is before it.
 SPACED_WORD = rf"(?:\A[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*"
 
@@ -68,100 +75,108 @@ def permuted(index: Column, size: Column, key: Column, seed: int) -> Column:
 @dataclass(frozen=True)
 class Mix:
     documents: DataFrame  # id, source_key, size, source_size, target, first_word: place in the source
-    pieces: DataFrame     # id, block, from_word, n_words, times: the parts of documents that are taken
+    pieces: DataFrame     # id, source_key, block, from_word, n_words: the documents' parts of each block
+    slots: DataFrame      # shard, slot, source_key, block: the block that fills each slot of the mix
+
+    def taken(self) -> DataFrame:
+        """(id, taken): the words that the mix takes of each document, repeats counted."""
+        times = self.slots.groupBy("source_key", "block").agg(F.count("*").alias("times"))
+        return (self.pieces.join(times, ["source_key", "block"]).groupBy("id")
+                .agg(F.sum(F.col("n_words") * F.col("times")).alias("taken")))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), block_words: int = 64,
                 shard_slots: int = 4096, seed: int = 17, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source") -> Mix:
-    """Choose which words of which documents a mix of the given weights takes, and how often.
+    """Choose which words of which documents a mix of the given weights takes, and where they go.
 
     NULL texts have no words and are never taken; NULL is a source of its own.  The
     same documents and seed give the same mix.
     """
     spark = docs.sparkSession
     rows = checkpointed(docs.select(docs[id_col].alias("id"), docs[source_col].alias("source"),
-                                    word_count(docs[text_col]).alias("size"))
-                        .withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(1 << 12))))
-
-    # Place of each document in its source: chunks of documents are laid end to end, so
-    # that no source is ordered by one task.
-    chunks = rows.groupBy("source", "chunk").agg(F.sum("size").alias("chunk_size"))
-    before = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("chunk_start", F.coalesce(F.sum("chunk_size").over(before), F.lit(0)))
-    inside = Window.partitionBy("source", "chunk").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (rows.withColumn("place", F.coalesce(F.sum("size").over(inside), F.lit(0))).alias("d")
-              .join(chunks.alias("c"), F.expr("d.source <=> c.source AND d.chunk = c.chunk"))
-              .select("d.id", "d.source", "d.size", (F.col("place") + F.col("chunk_start")).alias("first_word")))
-
+                                    word_count(docs[text_col]).alias("size")))
     sizes = {r.source: r.n for r in rows.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     targets = share_targets(sizes, weights)
-    names = list(sizes)
-    blocks = [math.ceil(sizes[s] / block_words) for s in names]
+    blocks = {s: math.ceil(n / block_words) for s, n in sizes.items()}
     # A source's slots follow its number of passes, so a short last block does no harm.
-    slots = [blocks[i] * targets[s] / sizes[s] if sizes[s] else 0.0 for i, s in enumerate(names)]
-    schema = "source string, source_key int, source_size long, target double, blocks long, slots double"
+    slots = {s: round(blocks[s] * targets[s] / n) if n else 0 for s, n in sizes.items()}
+    starts = accumulate(slots.values(), initial=0)
     sources = spark.createDataFrame(
-        [(s, i, sizes[s], targets[s], blocks[i], slots[i]) for i, s in enumerate(names)], schema)
-
-    documents = checkpointed(placed.alias("d").join(F.broadcast(sources).alias("s"), F.expr("d.source <=> s.source"))
-                             .select("id", "source_key", "size", "source_size", "target", "first_word"))
-    taken = _draw_blocks(sources, sum(slots), shard_slots, seed)
-    parts = (documents.where("size > 0")
-             .withColumn("block", F.explode(F.sequence(
-                 F.floor(F.col("first_word") / block_words),
-                 F.floor((F.col("first_word") + F.col("size") - 1) / block_words))))
-             .withColumn("from_word", F.greatest(F.col("block") * block_words - F.col("first_word"), F.lit(0)))
-             .withColumn("n_words", F.least((F.col("block") + 1) * block_words - F.col("first_word"), F.col("size"))
-                         - F.col("from_word")))
-    pieces = parts.join(taken, ["source_key", "block"]).select("id", "block", "from_word", "n_words", "times")
-    return Mix(documents, pieces)
-
-
-def _draw_blocks(sources: DataFrame, total_slots: float, shard_slots: int, seed: int) -> DataFrame:
-    """(source_key, block, times): how often the slots of all shards hit each block."""
-    spark = sources.sparkSession
-    shards = max(1, math.ceil(total_slots / shard_slots))
-    # Whole slots of a source's share are certain; the rest of each shard is drawn by chance
-    # in proportion to the fractions, which keeps the draw's mean and lowers its spread.
-    order = Window.orderBy("source_key")
-    shares = (sources.withColumn("share", F.col("slots") / shards)
-              .withColumn("certain", F.floor("share"))
-              .withColumn("fraction", F.col("share") - F.col("certain"))
-              .withColumn("upper", F.sum("fraction").over(order))
-              .withColumn("drawn", F.round(F.sum("fraction").over(Window.partitionBy())).cast("int"))
-              .withColumn("lower", F.col("upper") - F.col("fraction"))
-              .withColumn("width", F.sum("fraction").over(Window.partitionBy())))
-    shares = F.broadcast(shares.select("source_key", "blocks", "certain", "lower", "upper", "drawn", "width"))
-    chance = lambda i: F.pmod(F.xxhash64(F.lit(seed), "shard", i), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    counts = (spark.range(shards).withColumnRenamed("id", "shard").join(shares)
-              .withColumn("n", F.col("certain") + F.when(F.col("drawn") > 0, F.size(F.filter(
-                  F.sequence(F.lit(1), F.greatest("drawn", F.lit(1))),
-                  lambda i: (chance(i) * F.col("width") >= F.col("lower"))
-                  & (chance(i) * F.col("width") < F.col("upper"))))).otherwise(0)))
-    running = Window.partitionBy("source_key").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    slots = (counts.withColumn("start", F.coalesce(F.sum("n").over(running), F.lit(0))).where("n > 0")
-             .select("source_key", "blocks", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1))
-                     .alias("slot"))
-             .where(F.col("slot") < MAX_PASSES * F.col("blocks")))
-    key = F.struct("source_key", F.floor(F.col("slot") / F.col("blocks")))
-    return (slots.withColumn("block", permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), key, seed))
-            .groupBy("source_key", "block").agg(F.count("*").alias("times")))
+        [(s, i, n, targets[s], blocks[s], slots[s], start) for i, ((s, n), start) in enumerate(zip(sizes.items(), starts))],
+        "source string, source_key int, source_size long, target double, blocks long, n_slots long, first_card long")
+
+    keyed = (rows.alias("d").join(F.broadcast(sources).alias("s"), F.expr("d.source <=> s.source"))
+             .select("id", "source_key", "size", "source_size", "target",
+                     F.pmod(F.xxhash64("id"), F.lit(1 << 12)).alias("chunk")))
+    documents = checkpointed(_with_start(keyed, "size", "id").drop("chunk").withColumnRenamed("start", "first_word"))
+    pieces = (documents.where("size > 0")
+              .withColumn("block", F.explode(F.sequence(
+                  F.floor(F.col("first_word") / block_words),
+                  F.floor((F.col("first_word") + F.col("size") - 1) / block_words))))
+              .withColumn("from_word", F.greatest(F.col("block") * block_words - F.col("first_word"), F.lit(0)))
+              .withColumn("n_words", F.least((F.col("block") + 1) * block_words - F.col("first_word"), F.col("size"))
+                          - F.col("from_word"))
+              .select("id", "source_key", "block", "from_word", "n_words"))
+    return Mix(documents, pieces, _fill_slots(sources, sum(slots.values()), shard_slots, seed))
+
+
+def _with_start(rows: DataFrame, size: str, order: str) -> DataFrame:
+    """``rows`` with ``start``, the sum of ``size`` over all earlier rows of the same source.
+
+    Rows are in order of ``chunk``, then ``order``.  Chunks are added up first, so that no
+    source is ordered by one task.
+    """
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = rows.groupBy("source_key", "chunk").agg(F.sum(size).alias("chunk_size"))
+    chunks = chunks.select("source_key", "chunk", F.coalesce(F.sum("chunk_size").over(
+        earlier(Window.partitionBy("source_key").orderBy("chunk"))), F.lit(0)).alias("chunk_start"))
+    inside = F.coalesce(F.sum(size).over(earlier(Window.partitionBy("source_key", "chunk").orderBy(order))), F.lit(0))
+    return (rows.withColumn("start", inside).join(chunks, ["source_key", "chunk"])
+            .withColumn("start", F.col("start") + F.col("chunk_start")).drop("chunk_start"))
+
+
+def _fill_slots(sources: DataFrame, total: int, shard_slots: int, seed: int) -> DataFrame:
+    """(shard, slot, source_key, block) for each of the ``total`` slots."""
+    tasks = max(sources.sparkSession.sparkContext.defaultParallelism, math.ceil(total / TASK_SLOTS))
+    runs = (sources.where("n_slots > 0")
+            .withColumn("run", F.explode(F.expr(f"sequence(0L, n_slots - 1, {RUN_SLOTS}L)")))
+            .repartition(tasks, "source_key", "run"))
+    cards = runs.withColumn("card", F.explode(F.sequence(
+        F.col("first_card") + F.col("run"),
+        F.col("first_card") + F.least(F.col("run") + RUN_SLOTS, F.col("n_slots")) - 1)))
+    place = permuted(F.col("card"), F.lit(total), F.lit(0), seed + 2)
+    # One row for each shard and source: the slots that the source got there.
+    shares = checkpointed(
+        cards.select("source_key", "blocks", place.alias("place"))
+        .groupBy(F.floor(F.col("place") / shard_slots).alias("shard"), "source_key", "blocks")
+        .agg(F.array_sort(F.collect_list((F.col("place") % shard_slots).cast("int"))).alias("slots"))
+        .withColumn("n", F.size("slots")).withColumn("chunk", F.floor(F.col("shard") / CHUNK_SHARDS)))
+    numbered = (_with_start(shares, "n", "shard").repartition(tasks, "shard", "source_key")
+                .select("shard", "source_key", "blocks", "start", F.posexplode("slots").alias("number", "slot"))
+                .withColumn("number", F.col("start") + F.col("number")))
+    key = F.struct("source_key", F.floor(F.col("number") / F.col("blocks")))
+    return numbered.select("shard", "slot", "source_key", permuted(
+        F.col("number") % F.col("blocks"), F.col("blocks"), key, seed).alias("block"))
 
 
 def mixed_texts(docs: DataFrame, mix: Mix, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The mix itself: the columns of ``docs``, one row for each time a piece is taken.
 
     A row's text is cut out of the document, from the piece's first word up to the next
-    piece, so that all pieces of a document joined together are its exact text.
+    piece, so that all pieces of a document joined together are its exact text.  Rows
+    are in the order of the mix within each partition, and a partition holds whole
+    stretches of a shard.
     """
-    pieces = mix.pieces.select(F.col("id").alias("_id"), "from_word", "n_words", "times")
-    words = F.regexp_extract_all(docs[text_col], F.lit(SPACED_WORD), F.lit(0))
-    grouped = pieces.groupBy("_id").agg(F.collect_list(F.struct("from_word", "n_words", "times")).alias("_pieces"))
-    rows = (docs.join(grouped, docs[id_col] == F.col("_id"))
-            .withColumn("_words", words)
-            .withColumn("_piece", F.explode("_pieces"))
-            .withColumn("_text", F.array_join(F.slice("_words", (F.col("_piece.from_word") + 1).cast("int"),
-                                                      F.col("_piece.n_words").cast("int")), ""))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_piece.times")))))
-    return rows.select(*[F.col("_text").alias(c) if c == text_col else docs[c] for c in docs.columns])
+    uses = (mix.pieces.join(mix.slots, ["source_key", "block"]).groupBy("id")
+            .agg(F.collect_list(F.struct("from_word", "n_words", "shard", "slot")).alias("uses")))
+    # Columns go by their positions meanwhile, as their names may be any.
+    places = [f"column_{i}" for i in range(len(docs.columns))]
+    id_place, text_place = (places[docs.columns.index(c)] for c in (id_col, text_col))
+    text = F.array_join(F.slice("words", (F.col("use.from_word") + 1).cast("int"), F.col("use.n_words").cast("int")), "")
+    rows = (docs.toDF(*places).join(uses.withColumnRenamed("id", id_place), id_place)
+            .withColumn("words", F.regexp_extract_all(text_place, F.lit(SPACED_WORD), F.lit(0)))
+            .withColumn("use", F.explode("uses")).withColumn(text_place, text)
+            .select(*places, "use.shard", "use.slot"))
+    return (rows.repartition("shard", F.floor(F.col("slot") / STRETCH_SLOTS))
+            .sortWithinPartitions("shard", "slot", id_place).select(places).toDF(*docs.columns))

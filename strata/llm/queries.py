@@ -48,8 +48,7 @@ def encode_and_decode(spark: SparkSession, source_dir: str) -> DataFrame:
 def mix_by_weight(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document a mix of its sources takes."""
     mix = mixing.mix_sources(documents(spark, source_dir))
-    taken = mix.pieces.groupBy("id").agg(F.sum(F.col("n_words") * F.col("times")).alias("taken"))
-    return (mix.documents.join(taken, "id", "left")
+    return (mix.documents.join(mix.taken(), "id", "left")
             .select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).alias("taken")))
 

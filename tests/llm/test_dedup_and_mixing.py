@@ -136,9 +136,7 @@ def test_exact_copies_across_batches(spark, docs, texts):
 def test_mix_meets_targets(docs, texts):
     mix = mixing.mix_sources(docs, block_words=8)
     rows = {r.id: r for r in mix.documents.collect()}
-    taken = Counter()
-    for p in mix.pieces.collect():
-        taken[p.id] += p.n_words * p.times
+    taken = Counter({r.id: r.taken for r in mix.taken().collect()})
     assert {i: rows[i].size for i in rows} == {i: len((t or "").split()) for i, t in enumerate(texts)}
     assert all(taken[i] <= 3 * rows[i].size for i in rows)
     for key in {r.source_key for r in rows.values()}:
@@ -149,13 +147,34 @@ def test_mix_meets_targets(docs, texts):
     assert sum(len(r.text.split()) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_every_slot_of_a_shard_is_drawn(spark):
+    docs = spark.createDataFrame([(i, "w " * 64, "ab"[i % 2]) for i in range(2000)],
+                                 "doc_id long, text string, source string")
+    mix = mixing.mix_sources(docs, weights=(3.0, 1.0), shard_slots=100)
+    slots = mix.slots.collect()
+    assert sorted((r.shard, r.slot) for r in slots) == [(i, j) for i in range(20) for j in range(100)]
+    assert Counter(r.source_key for r in slots).most_common(1)[0][1] == 1500
+    shares = [sum(r.source_key == slots[0].source_key for r in slots if r.shard == i) for i in range(20)]
+    assert len(set(shares)) > 5  # counts vary by chance from shard to shard
+    # No block comes up again before all others of its source have.
+    for key in (0, 1):
+        blocks = [r.block for r in sorted(slots) if r.source_key == key]
+        for i in range(0, len(blocks), 1000):
+            assert len(set(blocks[i:i + 1000])) == len(blocks[i:i + 1000])
+    assert slots == mixing.mix_sources(docs, weights=(3.0, 1.0), shard_slots=100).slots.collect()
+
+
 def test_mixed_pieces_keep_white_space(spark):
     text = "  def f(x):\n\n\treturn x \r\n"
-    pieces = spark.createDataFrame([(1, 0, 0, 2, 1), (1, 1, 2, 2, 2)],
-                                   "id long, block long, from_word long, n_words long, times long")
-    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
-    mixed = Counter(r.text for r in mixing.mixed_texts(docs, mixing.Mix(docs, pieces)).collect())
-    assert mixed == {"  def f(x):\n\n\t": 1, "return x \r\n": 2}
+    pieces = spark.createDataFrame([(1, 0, 0, 0, 2), (1, 0, 1, 2, 2)],
+                                   "id long, source_key int, block long, from_word long, n_words long")
+    slots = spark.createDataFrame([(0, 0, 0, 1), (0, 1, 0, 0), (0, 2, 0, 1)],
+                                  "shard long, slot int, source_key int, block long")
+    # Further columns may have any name.
+    docs = spark.createDataFrame([(1, text, "a", "b", "c")], "doc_id long, text string, _id string, id string, row string")
+    mixed = mixing.mixed_texts(docs, mixing.Mix(docs, pieces, slots)).collect()
+    assert [r.text for r in mixed] == ["return x \r\n", "  def f(x):\n\n\t", "return x \r\n"]
+    assert mixed[0][2:] == ("a", "b", "c")
 
 
 def test_targets_stop_at_three_passes():
