@@ -1,19 +1,23 @@
 """Personal data: fixed patterns first, then contexts learned from what they find.
 
 The fixed patterns find e-mail addresses, IP addresses, payment cards and phone
-numbers.  These seeds stand in contexts, the two words before them.  A context
-that mostly introduces seeds makes other number-like strings after it likely
-identifiers, and these in turn support further contexts.  Spark scores contexts
-and strings in turn on the graph that joins them.  Strings that end with a high
-score are reported as kind ``other``.
+numbers.  Cards and phone numbers are seeds.  They stand in contexts: one or two
+words before them or one word on each side, with the marks between.  A context whose
+numbers are mostly seeds makes its other number-like strings likely identifiers, and
+these in turn support further contexts.  Numbers as long as a card's that fail its
+checksum are known to be none and count against their contexts.  Spark scores contexts
+and strings in turn on the graph that joins them.  Strings in a context that ends with
+a high score are reported as kind ``other``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +34,13 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Number-like strings that contexts may turn into identifiers.
 NUMBER_LIKE = re.compile(r"(?<![A-Za-z0-9_.+-])[A-Z]{0,3}[0-9][0-9./-]{4,30}[0-9](?![A-Za-z0-9_-])")
-LAST_WORDS = re.compile(r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+\Z")
-CONTEXT_CHARS = 80
+# Seeds from which contexts are learned.
+SEEDS = ("card", "phone")
+# The last word before a place, read backwards, and the first one after it, each with the marks between.
+WORD_BEFORE = regex.compile(r"(?r)(\w+)(\W*)")
+WORD_AFTER = re.compile(r"\W*\w+")
+SPACE = re.compile(r"\s+")
+CONTEXT_CHARS = 80  # longer contexts are compared by digest
 
 
 def luhn(digits: str) -> bool:
@@ -76,44 +85,65 @@ def find_fixed(text: str | None) -> list[tuple[str, int, int]]:
     return found
 
 
-def context_before(text: str, start: int) -> str | None:
-    """The two words before ``start``, lower case and any digit as 0; None where there are fewer."""
-    match = LAST_WORDS.search(text[max(0, start - CONTEXT_CHARS):start])
-    return DIGIT.sub("0", f"{match[1]} {match[2]}".lower()) if match else None
+def contexts_of(text: str, start: int, end: int) -> list[str]:
+    """Contexts of text[start:end], which ``_`` stands for: lower case, any digit as 0."""
+    before = WORD_BEFORE.match(text, 0, start)
+    if not before:
+        return []
+    found = [f"{before[0]}_"]
+    if second := WORD_BEFORE.match(text, 0, before.start()):
+        found.append(f"{second[0]}{before[0]}_")
+    if after := WORD_AFTER.match(text, end):
+        found.append(f"{before[0]}_{after[0]}")
+    found = [SPACE.sub(" ", DIGIT.sub("0", c.lower())) for c in found]
+    return [c if len(c) <= CONTEXT_CHARS else hashlib.sha256(c.encode()).hexdigest() for c in found]
+
 
+def find_mentions(text: str | None) -> list[tuple[str, int, int, list[str], str]]:
+    """Fixed patterns and number-like strings: (kind, start, end, contexts, value).
 
-def find_mentions(text: str | None) -> list[tuple[str, int, int, str | None, str]]:
-    """Seeds and number-like strings: (kind, start, end, context, value)."""
+    Number-like strings are of kind ``other``, or ``failed`` if they are as long as a card.
+    """
     if not text:
         return []
-    seeds = find_fixed(text)
-    taken = sorted((s, e) for _, s, e in seeds)
-    found = [(k, s, e, context_before(text, s), text[s:e]) for k, s, e in seeds]
+    fixed = find_fixed(text)
+    found = [(k, s, e, contexts_of(text, s, e) if k in SEEDS else [], text[s:e]) for k, s, e in fixed]
     if DIGIT.search(text):
+        taken, i, reach = sorted((s, e) for _, s, e in fixed), 0, 0
         for m in NUMBER_LIKE.finditer(text):
-            if not any(s < m.end() and m.start() < e for s, e in taken):
-                found.append(("other", *m.span(), context_before(text, m.start()), m[0]))
+            while i < len(taken) and taken[i][0] < m.end():
+                reach, i = max(reach, taken[i][1]), i + 1
+            if reach <= m.start():
+                kind = "failed" if len(DIGIT.findall(m[0])) >= 13 else "other"
+                found.append((kind, *m.span(), contexts_of(text, *m.span()), m[0]))
     return found
 
 
-def score_mentions(mentions: DataFrame, rounds: int, min_seeds: int) -> DataFrame:
-    """Scores (value, score) of number-like strings, from contexts shared with seeds.
+def score_contexts(mentions: DataFrame, rounds: int, min_seeds: int) -> DataFrame:
+    """Confidence of contexts, (context, confidence), from the strings that they share with seeds.
 
-    A context's confidence is the mean score of the distinct strings after it, with
-    one doubtful string added; it needs ``min_seeds`` distinct seeds.  A string's
-    score is that of its best context.  Seeds always score 1.
+    A context's confidence is the mean score of the distinct strings in it, with one
+    doubtful string added; it needs ``min_seeds`` distinct seeds.  Seeds score 1 and
+    numbers that failed a check 0.  Any other string scores the mean over its uses,
+    each of which counts by its best context.
     """
-    edges = checkpointed(mentions.where("context IS NOT NULL").groupBy("context", "value")
-                         .agg(F.max(F.when(F.col("kind") == "other", 0).otherwise(1)).alias("seed")))
-    scores = edges.where("seed = 0").select("value", F.lit(0.0).alias("score")).distinct()
-    for _ in range(rounds):
-        contexts = (edges.join(scores, "value", "left").groupBy("context")
-                    .agg((F.sum(F.when(F.col("seed") == 1, 1.0).otherwise(F.coalesce("score", F.lit(0.0))))
-                          / (F.count("*") + 1)).alias("confidence"), F.sum("seed").alias("seeds"))
-                    .where(F.col("seeds") >= min_seeds))
-        scores = checkpointed(edges.where("seed = 0").join(contexts, "context").groupBy("value")
-                              .agg(F.max("confidence").alias("score")))
-    return scores
+    known = F.when(F.col("kind").isin(*SEEDS), 1.0).when(F.col("kind") == "failed", 0.0)
+    uses = checkpointed(mentions.where(F.col("kind").isin(*SEEDS, "failed", "other"))
+                        .groupBy("value", "contexts", known.alias("known")).agg(F.count("*").alias("times")))
+    edges = checkpointed(uses.select("value", "known", F.explode("contexts").alias("context")).distinct())
+    scores = uses.where("known IS NULL").select("value", F.lit(0.0).alias("score")).distinct()
+    for step in range(rounds):
+        contexts = checkpointed(
+            edges.join(scores, "value", "left").groupBy("context")
+            .agg((F.sum(F.coalesce("known", "score")) / (F.count("*") + 1)).alias("confidence"),
+                 F.count_if(F.col("known") == 1).alias("seeds"))
+            .where(F.col("seeds") >= min_seeds).drop("seeds"))
+        if step < rounds - 1:
+            best = (uses.where("known IS NULL").withColumn("context", F.explode_outer("contexts"))
+                    .join(contexts, "context", "left").groupBy("value", "contexts", "times")
+                    .agg(F.coalesce(F.max("confidence"), F.lit(0.0)).alias("best")))
+            scores = best.groupBy("value").agg((F.sum(F.col("best") * F.col("times")) / F.sum("times")).alias("score"))
+    return contexts
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rounds: int = 3,
@@ -125,7 +155,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     are ignored.
     """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ("kind", "start", "end", "context", "value")
+        names = ("kind", "start", "end", "contexts", "value")
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "mentions": [
                 [dict(zip(names, m)) for m in find_mentions(t)] for t in batch["text"]]})
@@ -134,12 +164,13 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = checkpointed(
         docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
         .mapInPandas(scan, f"id {id_type}, mentions array<struct<kind:string,start:int,end:int,"
-                           "context:string,value:string>>"))
+                           "contexts:array<string>,value:string>>"))
     mentions = found.select("id", F.inline("mentions"))
-    scores = score_mentions(mentions, rounds, min_seeds).where(F.col("score") >= min_score)
-    learned = (mentions.where("kind = 'other'").join(scores, "value").groupBy("id")
+    telling = score_contexts(mentions, rounds, min_seeds).where(F.col("confidence") >= min_score)
+    learned = (mentions.where("kind = 'other'").withColumn("context", F.explode("contexts"))
+               .join(telling, "context", "left_semi").groupBy("id")
                .agg(F.collect_set(F.struct("kind", "start", "end")).alias("learned")))
-    fixed = F.transform(F.filter("mentions", lambda m: m["kind"] != "other"),
+    fixed = F.transform(F.filter("mentions", lambda m: ~m["kind"].isin("other", "failed")),
                         lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
     return (found.join(learned, "id", "left")
             .select(F.col("id").alias(id_col),

@@ -60,6 +60,25 @@ def test_contexts_reveal_unseen_numbers(spark):
     assert not found[52].spans
 
 
+def test_contexts_with_marks_and_text_after(spark):
+    # Made-up records; the last three numbers fit no fixed pattern.
+    rows = [(i, f'{{"phone":"+1 555 555 01{i:02d}", "n": {i}}} or (+1 555 556 01{i:02d}) by fax') for i in range(20)]
+    rows += [(50, '{"phone":"5550199123", "n": 1}'), (51, "reach us or (5550199124) by fax"), (52, '{"size":"5550199125"}')]
+    # The same number elsewhere is none, nor is one in the place of many numbers that fail the card checksum.
+    rows += [(60, "it weighs 5550199123 grams"), (61, "paid with 5550199126")]
+    rows += [(70 + i, f"paid with 411111111111{i:04d}") for i in range(90)]
+    found = by_id(personal.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: [(s.kind, s.start) for s in found[i].spans] for i in (50, 51, 52, 60, 61)} == {
+        50: [("other", 10)], 51: [("other", 13)], 52: [], 60: [], 61: []}
+
+
+def test_contexts_hold_whole_words():
+    long_word = "x" * 100
+    one, two, other = (personal.contexts_of(f"{w} 1234567", len(w) + 1, len(w) + 8) for w in
+                       (long_word, long_word.upper(), "y" + long_word))
+    assert one == two != other
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
