@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.context import SAMPLE_LOAD_TS, Run
 from strata.operators.tables import create_like, delete_where, insert, read_shards, read_table, set_properties
 from strata.operators.transforms import combine, front, preview
-from strata.plans import analytics, baskets, checks, curation, forecast, reports, warehouse
+from strata.plans import analytics, baskets, checks, curation, forecast, profile, reports, warehouse
 from strata.plans.curation import DEFAULT_YEARS, MOBILE_PREFIX
 from strata.sources import extract
 from strata.operators.local import rows_frame
@@ -159,6 +159,15 @@ def report_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_report(conformed_sales(spark, source_dir))
 
 
+def follow_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.retention_cohorts(conformed_sales(spark, source_dir))
+
+
+def profile_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    names = ("pos_txn", "online_orders", "mobile_txn", "consumer_raw", "cust_extract_lines")
+    return profile.landing_profile({n: table(spark, source_dir, n) for n in names})
+
+
 def summarise_channels(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.channel_summary(table(spark, source_dir, "consumer_raw"), conformed_sales(spark, source_dir),
                                    table(spark, source_dir, "online_orders"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL = 4  # map cells per degree
@@ -60,3 +60,27 @@ def activity_map(events: DataFrame) -> DataFrame:
     corner = lambda c: (F.floor(F.col(c) * CELL) / CELL).alias(f"cell_{c}")
     return (events.where("lon IS NOT NULL AND lat IS NOT NULL").groupBy(corner("lon"), corner("lat"), "activity")
             .agg(F.count_distinct("txnno").alias("events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+
+def retention_cohorts(sales: DataFrame) -> DataFrame:
+    """Customers won in each month, and how many of them buy in each month from then on.
+
+    A purchase has a customer, a day and no negative amount.  Every cohort has a row for
+    each month up to the last with any purchase, also where nobody came back.  Sales are
+    added up per customer and month first, so one customer's many sales are split over
+    tasks and no later step sees more than a row a month of them.
+    """
+    monthly = (sales.where("custno IS NOT NULL AND txndt IS NOT NULL AND (amount IS NULL OR amount >= 0)")
+               .groupBy("custno", F.trunc("txndt", "month").alias("month")).agg(F.sum("amount").alias("amount")))
+    since = F.months_between("month", "cohort_month").cast("long")
+    cells = (monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("custno")))
+             .groupBy("cohort_month", since.alias("months_since"))
+             .agg(F.count("*").alias("active"), F.sum("amount").alias("amount"), F.max("month").alias("month")))
+    # From here on there is at most one row for each pair of months.
+    gap = (F.months_between(F.max("month").over(Window.partitionBy()), "cohort_month")).cast("long")
+    months = (cells.withColumn("gap", gap).where("months_since = 0")
+              .select("cohort_month", F.col("active").alias("customers"),
+                      F.explode(F.sequence(F.lit(0).cast("long"), "gap")).alias("months_since")))
+    return months.join(cells, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "customers", F.coalesce("active", F.lit(0)).alias("active"),
+        F.coalesce("amount", F.lit(0.0)).alias("amount"))

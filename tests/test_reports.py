@@ -13,6 +13,7 @@ from tests.helpers import assert_matches_sql
 
 CASES = [(jobs.conformed_sales, "conformed_sales", ()), (jobs.report_sales, "sales_report", ("conformed_sales",)),
          (jobs.summarise_channels, "channel_summary", ("conformed_sales",)), (jobs.product_pairs, "basket_pairs", ()),
+         (jobs.follow_cohorts, "cohorts", ("conformed_sales",)),
          (jobs.map_mobile_activity, "activity_map", ("mobile_year_rows",))]
 
 
