@@ -238,6 +238,11 @@ def customer_merge_replay(run: Run, files: list[str], landing_root: str | None =
     conflicting keys: rows sent, rows in the target, and whether the sent rows are equal.
     """
     shaped, report = stage_all_extracts(run, files, landing_root)
+    return _merge_dates(run, shaped, report), report
+
+
+def _merge_dates(run: Run, shaped: DataFrame, report: ReplayReport) -> DataFrame:
+    """Replace the current state with what merging ``report.applied`` in order gives; completes the report."""
     table = ensure_table(run.spark, run.curated(CURRENT_SPEC.name), CURRENT_SPEC)
     per_date = run.stage(rows_per_date(shaped), "rows_per_date")
     merged = conflict_free_dates(report.applied, per_date)
@@ -253,4 +258,20 @@ def customer_merge_replay(run: Run, files: list[str], landing_root: str | None =
                         .where("_before < datadt").groupBy("datadt", "custno", "rows", "identical")
                         .agg(F.min_by("_held", "_before").alias("target_rows"))
                         .select("datadt", "custno", "rows", "target_rows", "identical"))
-    return run.spark.table(table), report
+    return run.spark.table(table)
+
+
+def customer_redelivery(run: Run, files: list[str], landing_root: str | None = None) -> tuple[DataFrame, ReplayReport]:
+    """Take in dates of which files were delivered again, as if these had been the first delivery.
+
+    ``files`` are all files of these dates, each as it is now.  Their history partitions are
+    replaced.  The current state is then worked out anew from the whole history, because a
+    repaired date comes before later ones and may change whether those merge.  Both tables
+    change as a whole; a job that stops between them is completed by running it again.
+    """
+    shaped, sent = stage_all_extracts(run, files, landing_root)
+    history = ensure_table(run.spark, run.curated(HISTORY_SPEC.name), HISTORY_SPEC)
+    rewrite_partitions(shaped.drop("_sent"), history, [(d,) for d in sent.applied])
+    rows = run.spark.table(history)
+    report = ReplayReport([r[0] for r in rows.select("datadt").distinct().collect()], sent.rejected)
+    return _merge_dates(run, rows.withColumn("_sent", F.struct("name", "age", "profession")), report), report

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.context import SAMPLE_LOAD_TS, Run
 from strata.operators.tables import create_like, delete_where, insert, read_shards, read_table, set_properties
 from strata.operators.transforms import combine, front, preview
-from strata.plans import analytics, baskets, checks, curation, forecast, profile, reports, warehouse
+from strata.plans import analytics, baskets, checks, curation, forecast, profile, reports, repurchase, warehouse
 from strata.plans.curation import DEFAULT_YEARS, MOBILE_PREFIX
 from strata.sources import extract
 from strata.operators.local import rows_frame
@@ -177,6 +177,11 @@ def forecast_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.forecast_sales(_run(spark), conformed_sales(spark, source_dir))[0]
 
 
+def score_repurchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = _run(spark)
+    return repurchase.score_customers(run, curation.conform_sales(run, table(spark, source_dir, "pos_txn")))[0]
+
+
 def repeated_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.pos_repeated_transactions(table(spark, source_dir, "pos_txn"))
 
