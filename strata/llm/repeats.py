@@ -86,6 +86,28 @@ def _signed(number: int) -> int:
     return number - (1 << 64) if number >> 63 else number
 
 
+def sort_directly(data: bytes, positions: np.ndarray) -> np.ndarray:
+    """``positions`` in the order of the SPAN bytes that begin at each.
+
+    Eight bytes are compared at a time, and only positions that are still tied go on, until
+    they are few enough for their passages to be held in memory.
+    """
+    words = words_at(data + bytes(SPAN + 8))
+    order, tied, group = positions.copy(), np.arange(len(positions)), np.zeros(len(positions), np.int64)
+    for offset in range(0, SPAN, 8):
+        here = order[tied]
+        if offset and len(tied) <= SORT_BYTES:
+            order[tied] = sorted(here.tolist(), key=lambda i: data[i:i + SPAN])
+            break
+        word = words[here + offset]
+        by = np.lexsort((word, group))
+        order[tied], word, group = here[by], word[by], group[by]
+        begins = np.append(True, (word[1:] != word[:-1]) | (group[1:] != group[:-1]))[:len(by)]
+        alone = begins & np.append(begins[1:], True)[:len(by)]
+        tied, group = tied[~alone], np.cumsum(begins)[~alone]
+    return order
+
+
 def suffix_order(data: bytes) -> np.ndarray:
     """Positions of ``data`` in the order of the SPAN bytes that begin there."""
     text = np.frombuffer(data, np.uint8)
@@ -94,7 +116,7 @@ def suffix_order(data: bytes) -> np.ndarray:
     changes = np.flatnonzero(text[:-1] != text[1:])
     following = np.searchsorted(changes, np.arange(n))
     rises = np.append(text[changes] < text[changes + 1], False)[following]
-    direct = np.array(sorted(np.flatnonzero(rises).tolist(), key=lambda i: data[i:i + SPAN]), np.int64)
+    direct = sort_directly(data, np.flatnonzero(rises))
     direct = np.split(direct, np.cumsum(np.bincount(text[direct], minlength=256))[:-1])
 
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]

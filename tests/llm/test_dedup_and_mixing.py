@@ -76,7 +76,9 @@ def test_many_stretches_of_one_key_give_the_same(docs, monkeypatch):
     assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == usual
 
 
-def test_suffix_order():
+@pytest.mark.parametrize("held", [0, repeats.SORT_BYTES])
+def test_suffix_order(monkeypatch, held):
+    monkeypatch.setattr(repeats, "SORT_BYTES", held)
     rng = random.Random(2)
     for alphabet in (b"a", b"ab", bytes(range(256))):
         data = bytes(rng.choice(alphabet) for _ in range(1500)) * 2
