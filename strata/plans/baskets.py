@@ -5,17 +5,19 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.context import Run
 from strata.functions import dense_keys
 from strata.functions.keys import with_row_ids
+from strata.operators.tables import write_parallelism
 
 log = logging.getLogger(__name__)
 
 NEIGHBOURS = 50  # products that each product speaks for
 PRIOR = 5.0      # baskets added to observed and expected counts, so that rare pairs say little
+PURCHASES_PER_TASK = 50_000  # each speaks for up to NEIGHBOURS products, which then fit in a task's memory
 WEIGHTS = (0.0, 0.25, 0.5, 1.0)
 
 
@@ -54,34 +56,56 @@ def _bought(found: DataFrame) -> DataFrame:
     return found.select("customerid", F.explode("names").alias("name")).distinct()
 
 
-def _candidates(run: Run, found: DataFrame, k: int) -> DataFrame:
-    """customerid, name, popularity and affinity of the products worth ranking for each customer.
+def _ranked_sellers(run: Run, bought: DataFrame) -> DataFrame:
+    """name, place (from 0, most buyers first) and popularity of every product."""
+    sellers = bought.groupBy("name").agg(F.log(F.count("*")).alias("popularity")).orderBy(F.desc("popularity"), "name")
+    return run.stage(dense_keys(run.stage(with_row_ids(sellers), "sellers"), "place"), "ranked_sellers")
 
-    They are the products bought with one of the customer's own, and as many best sellers
-    as surely hold ``k`` that the customer has not bought.
-    """
-    bought = run.stage(_bought(found), "bought")
-    sellers = bought.groupBy("name").agg(F.count("*").alias("buyers")).orderBy(F.desc("buyers"), "name")
-    sellers = run.stage(dense_keys(run.stage(with_row_ids(sellers), "sellers"), "place"), "ranked_sellers")
-    best = (bought.groupBy("customerid").agg(F.count("*").alias("n"))
-            .select("customerid", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") + k - 1)).alias("place"))
-            .join(sellers, "place").select("customerid", "name", F.lit(0.0).alias("affinity")))
 
+def _neighbours(found: DataFrame, sellers: DataFrame) -> DataFrame:
+    """own, place and affinity: the products that each product speaks for, and itself, which it rules out."""
     pairs = basket_pairs(found).select("product_a", "product_b", F.log(
         (F.col("baskets") + PRIOR) / (F.col("baskets") / F.col("lift") + PRIOR)).alias("affinity")).where("affinity > 0")
-    both = pairs.union(pairs.select("product_b", "product_a", "affinity")).toDF("own", "name", "affinity")
-    strongest = Window.partitionBy("own").orderBy(F.desc("affinity"), "name")
-    near = both.withColumn("_n", F.row_number().over(strongest)).where(F.col("_n") <= NEIGHBOURS).drop("_n")
-    related = bought.withColumnRenamed("name", "own").join(near, "own").select("customerid", "name", "affinity")
-    return (best.union(related).groupBy("customerid", "name").agg(F.sum("affinity").alias("affinity"))
-            .join(bought, ["customerid", "name"], "left_anti")
-            .join(sellers.select("name", F.log("buyers").alias("popularity")), "name"))
+    both = pairs.union(pairs.select("product_b", "product_a", "affinity")).toDF("own_name", "name", "affinity")
+    strongest = Window.partitionBy("own_name").orderBy(F.desc("affinity"), "name")
+    near = both.withColumn("_n", F.row_number().over(strongest)).where(F.col("_n") <= NEIGHBOURS)
+    placed = near.join(sellers.select("name", "place"), "name").join(
+        sellers.select(F.col("name").alias("own_name"), F.col("place").alias("own")), "own_name")
+    return placed.select("own", "place", "affinity").union(
+        sellers.select("place", "place", F.lit(float("-inf"))))
 
 
-def _top(candidates: DataFrame, weight: float, k: int) -> DataFrame:
-    order = Window.partitionBy("customerid").orderBy(F.desc(F.col("popularity") + weight * F.col("affinity")), "name")
+def _candidates(run: Run, found: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """customerid, place, popularity and affinity of the products worth ranking for each customer; and all products.
+
+    They are the products bought with one of the customer's own, and as many best sellers
+    as surely hold ``k`` that the customer has not bought.  Customers are dealt out once, with
+    what they bought; their many candidates are then made, summed up and ranked where they are.
+    """
+    bought = run.stage(_bought(found), "bought")
+    sellers = _ranked_sellers(run, bought)
+    near = run.stage(_neighbours(found, sellers), "neighbours")
+    tasks = max(write_parallelism(run.spark), bought.count() // PURCHASES_PER_TASK + 1)
+    customers = (bought.join(sellers, "name").select("customerid", "place").repartition(tasks, "customerid")
+                 .groupBy("customerid").agg(F.collect_list("place").alias("owned")))
+    nothing = F.lit(None).cast("long")
+    best = F.sequence(F.lit(0).cast("long"), F.size("owned") + F.lit(k - 1).cast("long"))
+    sources = F.concat(F.transform("owned", lambda p: F.struct(p.alias("own"), nothing.alias("best"))),
+                       F.transform(best, lambda p: F.struct(nothing.alias("own"), p.alias("best"))))
+    worth = (customers.select("customerid", F.inline(sources)).join(near, "own", "left")
+             .groupBy("customerid", F.coalesce("place", "best").alias("place"))
+             .agg(F.sum(F.coalesce("affinity", F.lit(0.0))).alias("affinity")).where(F.col("affinity") > float("-inf")))
+    return worth.join(sellers.select("place", "popularity"), "place"), sellers
+
+
+def _score(weight: float, popularity="popularity", affinity="affinity") -> Column:
+    return F.col(popularity) + weight * F.col(affinity)
+
+
+def _top(candidates: DataFrame, sellers: DataFrame, weight: float, k: int) -> DataFrame:
+    order = Window.partitionBy("customerid").orderBy(_score(weight).desc(), "place")
     return (candidates.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k)
-            .select("customerid", "rank", F.col("name").alias("productname")))
+            .join(sellers.select("place", "name"), "place").select("customerid", "rank", F.col("name").alias("productname")))
 
 
 def _hide_one(run: Run, found: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -94,9 +118,25 @@ def _hide_one(run: Run, found: DataFrame, seed: int) -> tuple[DataFrame, DataFra
     return hidden, run.stage(rest.where(F.size("names") > 0), "without_hidden")
 
 
-def _hits(candidates: DataFrame, hidden: DataFrame, weight: float, k: int) -> int:
-    found = _top(candidates, weight, k).withColumnRenamed("productname", "hidden")
-    return found.join(hidden, ["customerid", "hidden"], "left_semi").count()
+def _hits(candidates: DataFrame, sellers: DataFrame, hidden: DataFrame, k: int) -> dict[float, int]:
+    """For every weight, how many hidden purchases are among their customer's first ``k``.
+
+    A purchase is among them if fewer than ``k`` candidates rank ahead of it, so nothing is sorted.
+    """
+    sought = hidden.join(sellers, F.col("hidden") == F.col("name")).select("customerid", F.col("place").alias("sought"))
+    customer = Window.partitionBy("customerid")
+    of_sought = lambda c: F.max(F.when(F.col("place") == F.col("sought"), F.col(c))).over(customer)
+    rows = (candidates.join(sought, "customerid")
+            .select("*", of_sought("popularity").alias("_popularity"), of_sought("affinity").alias("_affinity"))
+            .where("_popularity IS NOT NULL"))
+
+    def ahead(weight: float) -> Column:
+        score, reached = _score(weight), _score(weight, "_popularity", "_affinity")
+        return F.count_if((score > reached) | ((score == reached) & (F.col("place") < F.col("sought"))))
+
+    found = rows.groupBy("customerid").agg(*[ahead(w).alias(f"w{i}") for i, w in enumerate(WEIGHTS)])
+    counts = found.agg(*[F.count_if(F.col(f"w{i}") < k) for i in range(len(WEIGHTS))]).first()
+    return dict(zip(WEIGHTS, counts))
 
 
 def recommend(run: Run, orders: DataFrame, k: int = 10) -> tuple[DataFrame, HeldOutTest]:
@@ -109,10 +149,10 @@ def recommend(run: Run, orders: DataFrame, k: int = 10) -> tuple[DataFrame, Held
     found = run.stage(baskets(orders).where("customerid IS NOT NULL"), "baskets")
     test, rest = _hide_one(run, found, 1)
     choice, less = _hide_one(run, rest, 2)
-    tried = run.stage(_candidates(run, less, k), "candidates")
-    weight = max(WEIGHTS, key=lambda w: (_hits(tried, choice, w, k), -w))
-    tested = run.stage(_candidates(run, rest, k), "candidates")
-    result = HeldOutTest(test.count(), _hits(tested, test, weight, k), _hits(tested, test, 0.0, k))
+    tried = _hits(*_candidates(run, less, k), choice, k)
+    weight = max(WEIGHTS, key=lambda w: (tried[w], -w))
+    tested = _hits(*_candidates(run, rest, k), test, k)
+    result = HeldOutTest(test.count(), tested[weight], tested[0.0])
     log.warning("recommendations: %d of %d hidden purchases suggested (weight %s), %d by best sellers alone",
                 result.suggested, result.hidden, weight, result.best_sellers)
-    return _top(_candidates(run, found, k), weight, k), result
+    return _top(*_candidates(run, found, k), weight, k), result

@@ -78,6 +78,12 @@ def test_few_products_give_few_suggestions(spark, run):
     assert sorted((r.customerid, r["rank"]) for r in suggested.collect()) == [(1, 1), (2, 1), (2, 2)]
 
 
+def test_candidates_are_ranked_where_their_customer_is(spark, run):
+    suggested, _ = baskets.recommend(run, orders_frame(spark, [(1, ["a", "b"]), (2, ["c"]), (3, ["a", "b", "c"])]))
+    made, _, _ = suggested._jdf.queryExecution().executedPlan().toString().partition("Generate inline")
+    assert "Window" in made and "Exchange hashpartitioning" not in made
+
+
 def sales_frame(spark, per_day):
     rows = [(c, d) for (c, d), n in per_day.items() for _ in range(n)]
     return spark.createDataFrame(rows, "category string, txndt date")
