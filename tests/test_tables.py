@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.tables import (MergeConflict, PartitionFilterRequired, TableSpec, append, create_like,
-                                     delete_where, ensure_table, read_shards, read_table, reload, replace_partition,
+                                     delete_where, ensure_table, range_keys, read_shards, read_table, reload, replace_partition,
                                      replace_table, set_properties, upsert)
 from strata.operators.transforms import combine, dedup, fill_nulls, flatten, front, partition_counts, preview
 
@@ -36,6 +36,13 @@ def test_replace_partition_rerun_and_empty_batch(spark, run):
     assert [r.custno for r in spark.table(t).collect()] == [1]
 
 
+def test_rows_are_dealt_out_by_narrow_keys(spark, run):
+    rows = cust_rows(spark, [(1, "a" * 1000, 3, "p", D1), (1, "b" * 1000, 3, "p", D1)])
+    keys = rows.select(*range_keys(rows, ensure_table(spark, run.curated("cust"), CUST))).collect()
+    assert {tuple(k[:2]) for k in keys} == {(D1, 1)} and len({k[2] for k in keys}) == 2
+    assert all(len(str(tuple(k))) < 100 for k in keys)
+
+
 def test_upsert_moves_rows_between_partitions(spark, run):
     t = ensure_table(spark, run.curated("cust"), CUST)
     append(cust_rows(spark, [(1, "a", 30, "p", D1), (2, "b", 40, "q", D1)]), t)
