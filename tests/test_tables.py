@@ -234,3 +234,31 @@ def test_large_partition_is_written_by_several_tasks(run):
     delete_where(run.spark, table, "k % 10 = 0")
     left = run.spark.table(table)
     assert left.count() == 18000 and len(left.inputFiles()) > 1
+
+
+def test_replacement_writes_its_rows_once(run, monkeypatch):
+    from strata.operators import tables
+
+    spec = TableSpec("mart", (("a", "bigint"),), comment="it's a mart", properties={"team": "sales"})
+    t = run.curated("mart")
+    monkeypatch.setattr(tables, "insert", lambda *a, **k: 1 / 0)
+    for n in (3, 5):
+        replace_table(run.spark.range(n).toDF("a"), t, spec)
+        assert run.spark.table(t).columns == ["a"] and run.spark.table(t).count() == n
+    props = tables.properties(run.spark, t)
+    assert props["team"] == "sales" and tables.REPLACES_PROPERTY not in props
+    assert run.spark.catalog.getTable(t.replace("`", "")).description == "it's a mart"
+    assert tables.stored_changes(run.spark, t) == []
+
+
+def test_replacement_stopped_before_it_takes_over_is_finished_later(run, monkeypatch):
+    from strata.operators import tables
+
+    spec = TableSpec("mart", (("a", "bigint"),))
+    t = run.curated("mart")
+    replace_table(run.spark.range(3).toDF("a"), t, spec)
+    with monkeypatch.context() as stop:
+        stop.setattr(tables, "_take_over", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            replace_table(run.spark.range(5).toDF("a"), t, spec)
+    assert run.spark.table(ensure_table(run.spark, t, spec)).count() == 5
