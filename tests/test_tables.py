@@ -262,3 +262,13 @@ def test_replacement_stopped_before_it_takes_over_is_finished_later(run, monkeyp
         with pytest.raises(ZeroDivisionError):
             replace_table(run.spark.range(5).toDF("a"), t, spec)
     assert run.spark.table(ensure_table(run.spark, t, spec)).count() == 5
+
+
+def test_large_writes_get_more_tasks(run, monkeypatch):
+    from strata.operators import tables
+
+    rows = run.stage(run.spark.range(20000).toDF("a"), "many")
+    usual = tables.write_parallelism(run.spark)
+    assert tables.write_parallelism(run.spark, rows) == usual
+    monkeypatch.setattr(tables, "BYTES_PER_TASK", 1000)
+    assert tables.write_parallelism(run.spark, rows.where("a > 5")) > 2 * usual
