@@ -73,7 +73,9 @@ def compare_builds(run: Run, sales: DataFrame, before: dict[str, DataFrame]) ->
     sales whose key leads to no member or to a wrong one."""
     now = {s.name: run.spark.table(run.curated(s.name)) for s in (*DIMENSIONS, FACT_SPEC)}
     facts = now[FACT_SPEC.name]
-    keyed = facts.drop("amount").join(sales, "txnno")
+    values = [c for spec in DIMENSIONS for c in spec.column_names[1:]]
+    # Every dimension is checked against these rows, so the large join is made once.
+    keyed = run.stage(facts.drop("amount").join(sales.select("txnno", *values), "txnno"), "keyed_sales")
 
     reports = []
     for spec in DIMENSIONS:
