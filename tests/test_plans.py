@@ -1,5 +1,6 @@
 """Physical plan checks: pruning reaches the scan, dedup limits before the shuffle, no Python UDFs."""
 
+from strata.context import open_partitions
 from strata.plans import analytics, checks, curation, jobs
 
 
@@ -44,3 +45,27 @@ def test_keys_and_reports_stay_in_the_jvm(spark, run, sf):
             curation.route_mobile(jobs.table(spark, sf, "mobile_txn"), (2021, 2022, 2023), run.as_of))):
         p = plan(df)
         assert "ExistingRDD" not in p and "PythonRDD" not in p
+
+
+def test_open_partitions_need_no_sort(spark, run):
+    table = run.curated("by_part")
+    spark.sql(f"CREATE TABLE {table} (id bigint, part bigint) USING parquet PARTITIONED BY (part)")
+    p = lambda: spark.sql(f"EXPLAIN INSERT INTO {table} SELECT id, id % 3 FROM range(9)").first()[0]
+    assert "Sort" in p()
+    with open_partitions(spark, 4):
+        assert "Sort" not in p()
+    assert "Sort" in p()
+
+
+def test_stage_keeps_rows_of_more_partitions_than_open(spark, run):
+    rows = spark.range(0, 600, 1, 2).selectExpr("id", "id % 30 AS part")
+    assert sorted(run.stage(rows, "parts", ["part"]).collect()) == sorted(rows.collect())
+
+
+def test_only_dropped_mobile_rows_keep_raw_values(spark, run):
+    raw = spark.sql("""SELECT id AS txnno, date(concat(2018 + id * 4, '-03-04')) AS dt, '07:08:09' AS hour, 1D AS long,
+                       2D AS lat, '4G' AS net, 'p' AS provider, 'a' AS activity, 5L AS postal_code, 't' AS town_name
+                       FROM range(2)""")
+    shaped = curation.shape_mobile(run, curation.route_mobile(raw, (2021, 2022, 2023), run.as_of))
+    assert [tuple(r) for r in shaped.select("table_suffix", "_raw_txnno", "_raw_net").sort("txnno").collect()] == [
+        ("dropped", 0, "4G"), ("2022", None, None)]
