@@ -1,10 +1,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.functions import (clamp_date, code_digits, code_letters, combine_ts, dense_keys, file_date, full_name,
                               geo_point, parse_date, random_key, year_of_birth)
 from strata.functions.keys import with_row_ids
+from strata.sources.files import relative_path
 
 AS_OF = dt.date(2023, 9, 10)
 
@@ -81,3 +83,12 @@ def test_dense_keys_unique_and_dense(spark, run):
     keys = sorted(r.k for r in dense_keys(staged, "k", scope=3).collect())
     base = 3 << 40
     assert keys == list(range(base, base + 5000))
+
+
+def test_relative_path_tests_prefixes_only(spark):
+    paths = [("file:/land/pos/a.csv",), ("/land/pos/a.csv",), ("file:/landing/a.csv",), ("hdfs://n/land/a.csv",), (None,)]
+    for root in ("/land", "file:/land/"):
+        assert one(spark, relative_path(F.col("p"), root), paths, "p string") == [
+            "pos/a.csv", "pos/a.csv", "file:/landing/a.csv", "hdfs://n/land/a.csv", None]
+    assert one(spark, relative_path(F.col("p"), "hdfs://n/land"), paths, "p string")[3] == "a.csv"
+    assert "regexp" not in str(relative_path(F.col("p"), "/land"))
