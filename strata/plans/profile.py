@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
+from strata.context import shuffle_tasks
 from strata.operators.local import rows_frame
+from strata.operators.tables import write_parallelism
 
 COUNTS = ("rows", "nulls", "distinct_values")
 
@@ -55,11 +57,19 @@ def column_profile(df: DataFrame, table_name: str, prefix: str = "") -> DataFram
 
 
 def landing_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Profiles of all ``tables``; arrays of structs are profiled by the fields of their elements."""
+    """Profiles of all ``tables``; arrays of structs are profiled by the fields of their elements.
+
+    The profile is computed at once, with as many tasks as the tables' size asks for: a task
+    holds its share of all different values.
+    """
     parts = []
     for name, df in tables.items():
         nested = [f.name for f in df.schema if f.dataType.simpleString().startswith("array<struct<")]
         parts.append(column_profile(df.drop(*nested), name))
         parts += [column_profile(df.select(F.explode(c).alias("element")).select("element.*"), name, f"{c}.")
                   for c in nested]
-    return reduce(DataFrame.unionByName, parts)
+    found = reduce(DataFrame.unionByName, parts)
+    spark = found.sparkSession
+    with shuffle_tasks(spark, write_parallelism(spark, found)):
+        rows = found.collect()  # one for each column
+    return rows_frame(spark, [tuple(r) for r in rows], ", ".join(f"{c} {t}" for c, t in found.dtypes))

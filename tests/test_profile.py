@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from strata.operators import tables
 from strata.plans import jobs, profile
 
 
@@ -53,3 +54,16 @@ def test_odd_numbers_and_empty_tables(spark):
     assert tuple(t)[2:] == (5, 1, 4, 2, 2, 2, None, None)
     none = {r.column_name: tuple(r)[2:] for r in profile.column_profile(df.where("false"), "t").collect()}
     assert none == {"x": (0, 0, 0, None, None, None, None, None), "t": (0, 0, 0, 0, 0, None, None, None)}
+
+
+def test_large_tables_are_profiled_by_more_tasks(spark, workdir, monkeypatch):
+    spark.range(5000).selectExpr("id", "CAST(id AS string) AS t").write.parquet(f"{workdir}/t")
+    df = spark.read.parquet(f"{workdir}/t")
+    monkeypatch.setattr(tables, "BYTES_PER_TASK", 1000)
+    seen, collect = [], type(df).collect
+    monkeypatch.setattr(type(df), "collect", lambda self: seen.append(
+        int(spark.conf.get("spark.sql.shuffle.partitions"))) or collect(self))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = profile.landing_profile({"t": df}).collect()
+    assert [r.distinct_values for r in rows] == [5000, 5000]
+    assert max(seen) > 2 * int(before) and spark.conf.get("spark.sql.shuffle.partitions") == before
